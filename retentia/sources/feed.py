@@ -19,12 +19,12 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # One field: a double-quoted run (to its closing quote, or to the end of a cut
 # line) or anything up to the next comma, preceded by the start or a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:"|$)|[^,]*)'
+FIELD_PATTERN = r'(?:^|,)("[^"]*(?:"|\z)|[^,]*)'
 
 
 def prepared_line() -> Column:
     """The line without one trailing carriage return and a leading byte order mark."""
-    no_cr = F.regexp_replace(F.col("line"), r"\r$", "")
+    no_cr = F.regexp_replace(F.col("line"), r"\r\z", "")
     return F.regexp_replace(no_cr, "^" + BYTE_ORDER_MARK, "")
 
 
@@ -39,7 +39,8 @@ def split_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def _unquote(c: Column) -> Column:
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    # DOTALL and \z: a quoted value may itself end in a carriage return.
+    return F.regexp_replace(c, r'(?s)^"(.*)"\z', "$1")
 
 
 def ingest_feed_files(feed_lines: DataFrame) -> DataFrame:
