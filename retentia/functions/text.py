@@ -40,22 +40,26 @@ def canonical_label(col: Column | str, domain: list[str], aliases: dict[str, str
 
     ``aliases`` maps further lower-case spellings to a domain value.
     """
-    key = F.lower(strip(col))
+    c = F.col(col) if isinstance(col, str) else col
+    key = F.lower(strip(c))
     choices = {value.lower(): value for value in domain}
     choices.update({k.lower(): v for k, v in (aliases or {}).items()})
-    expr = None
+    expr = F.when(c.isin(*domain), c)  # already canonical: the common case, no string work
     for spelled, value in choices.items():
-        expr = (F.when(key == spelled, F.lit(value)) if expr is None else expr.when(key == spelled, F.lit(value)))
+        expr = expr.when(key == spelled, F.lit(value))
     return expr.otherwise(F.lit(None).cast("string"))
 
 
 def parse_decimal(col: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Stripped text as a decimal when it is a plain number, else null."""
-    text = strip(col)
-    return F.when(is_plain_number(col), text.try_cast(f"decimal({precision},{scale})"))
+    c = F.col(col) if isinstance(col, str) else col
+    target = f"decimal({precision},{scale})"
+    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast(target)).when(is_plain_number(c), strip(c).try_cast(target))
 
 
 def parse_whole_number(col: Column | str) -> Column:
     """Stripped text as an int when it is a plain number with no fraction (12.0 is 12)."""
-    value = strip(col).try_cast("decimal(38,10)")
-    return F.when(is_plain_number(col) & (value == F.floor(value)), value.try_cast("int"))
+    c = F.col(col) if isinstance(col, str) else col
+    value = strip(c).try_cast("decimal(38,10)")
+    digits_only = c.rlike(r"^[0-9]{1,9}$")  # the common case: a plain count of months
+    return F.when(digits_only, c.cast("int")).when(is_plain_number(c) & (value == F.floor(value)), value.try_cast("int"))
