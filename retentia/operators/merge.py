@@ -28,15 +28,16 @@ MERGED_COLUMNS = CLEAN_COLUMNS + ["source"]
 STORED_COLUMNS = MERGED_COLUMNS + HIDDEN_COLUMNS
 
 
-def _stored(raw_states: DataFrame, source: str) -> DataFrame:
+def _stored(raw_states: DataFrame) -> DataFrame:
     """Clean raw winner rows and attach the source label and ordering keys."""
     clean = standardize(raw_states, keep=("extracted_at", *HIDDEN_COLUMNS))
-    return clean.select(*CLEAN_COLUMNS, F.lit(source).alias("source"), *HIDDEN_COLUMNS)
+    source = F.when(F.col("_source_rank") == 1, F.lit(SOURCE_FEED)).otherwise(F.lit(SOURCE_EXTRACT))
+    return clean.select(*CLEAN_COLUMNS, source.alias("source"), *HIDDEN_COLUMNS)
 
 
-def extract_states(extract: DataFrame) -> DataFrame:
-    """The latest extract state per account, in stored form."""
-    keyed = extract.select(
+def extract_candidates(extract: DataFrame) -> DataFrame:
+    """Raw extract rows keyed and tagged with their ordering keys."""
+    return extract.select(
         strip(KEY).alias(KEY),
         *[F.col(c) for c in RAW_COLUMNS if c != KEY],
         "extracted_at",
@@ -45,12 +46,11 @@ def extract_states(extract: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("_line_no"),
         F.col("loaded_at").alias("_loaded_at"),
     )
-    return _stored(latest_state(keyed, KEY, ORDER_COLUMNS), SOURCE_EXTRACT)
 
 
-def feed_states(feed_rows: DataFrame) -> DataFrame:
-    """The latest feed state per account from parsed feed rows, in stored form."""
-    keyed = feed_rows.select(
+def feed_candidates(feed_rows: DataFrame) -> DataFrame:
+    """Parsed feed rows keyed and tagged with their ordering keys (time = arrival)."""
+    return feed_rows.select(
         strip(KEY).alias(KEY),
         *[F.col(c) for c in RAW_COLUMNS if c != KEY],
         F.col("received_at").alias("extracted_at"),
@@ -59,7 +59,22 @@ def feed_states(feed_rows: DataFrame) -> DataFrame:
         F.col("line_no").alias("_line_no"),
         F.lit(None).cast("timestamp").alias("_loaded_at"),
     )
-    return _stored(latest_state(keyed, KEY, ORDER_COLUMNS), SOURCE_FEED)
+
+
+def extract_states(extract: DataFrame) -> DataFrame:
+    """The latest extract state per account, in stored form."""
+    return _stored(latest_state(extract_candidates(extract), KEY, ORDER_COLUMNS))
+
+
+def feed_states(feed_rows: DataFrame) -> DataFrame:
+    """The latest feed state per account from parsed feed rows, in stored form."""
+    return _stored(latest_state(feed_candidates(feed_rows), KEY, ORDER_COLUMNS))
+
+
+def merged_states(extract: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Extract and feed states upserted in one pass: one dedupe over both candidate sets."""
+    both = extract_candidates(extract).unionByName(feed_candidates(feed_rows))
+    return _stored(latest_state(both, KEY, ORDER_COLUMNS))
 
 
 def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from retentia.operators import eda, model, quality
 from retentia.operators.clean import clean_accounts as _clean_accounts
-from retentia.operators.merge import extract_states, feed_states, upsert, visible
+from retentia.operators.merge import feed_states, upsert, visible
+from retentia.operators.merge import merged_states as _merged_states
 from retentia.operators.ranking import global_rank
 from retentia.schema import CLEAN_COLUMNS, KEY
 from retentia.session import shared_scratch
@@ -141,9 +142,7 @@ def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merged_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored form (with ordering keys) of the extract accounts upserted with every feed file."""
-    extract = extract_states(read_extract(spark, source_dir))
-    incoming = feed_states(feed.ingest_feed_files(read_feed_lines(spark, source_dir)))
-    return upsert(extract, incoming)
+    return _merged_states(read_extract(spark, source_dir), feed.ingest_feed_files(read_feed_lines(spark, source_dir)))
 
 
 def merge_feed_into_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -127,3 +127,14 @@ def test_stream_upsert_equals_batch_merge_and_survives_restart(spark, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine", "*")).collect()
     assert [(r["file_name"], r["field_count"]) for r in quarantined] == [("accounts_1.csv", 2)]
+
+
+def test_one_pass_merge_equals_incremental_upsert(spark):
+    from retentia.operators.merge import merged_states
+
+    extract = _extract(spark, [("A", "1", T0), ("B", "1", T0 + dt.timedelta(days=5))])
+    lines = line_rows("accounts_a.csv", T0, [",".join(fields("A", tenure="2")), ",".join(fields("E", tenure="7"))])
+    rows = ingest_feed_files(spark.createDataFrame(lines, FEED_LINE_SCHEMA))
+    one_pass = visible(merged_states(extract, rows))
+    stepwise = visible(upsert(extract_states(extract), feed_states(rows)))
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, stepwise.collect()))
