@@ -39,8 +39,8 @@ def money_sum(c: Column | str) -> Column:
 
 
 def count_if(cond: Column) -> Column:
-    """Number of rows where cond is true (null counts as false)."""
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    """Number of rows where cond is true (null counts as false); 0 over no rows."""
+    return F.count(F.when(cond, F.lit(1))).cast("bigint")
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:
