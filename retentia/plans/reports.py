@@ -53,6 +53,16 @@ def _dbl(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
+def _with_scalars(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach every column of a global aggregate (at most one row) to ``rows``.
+
+    Each column becomes a scalar subquery; Spark merges subqueries over the
+    same plan, so the aggregate still runs once, and an empty ``totals``
+    yields nulls instead of dropping ``rows``.
+    """
+    return rows.select("*", *[totals.select(c).scalar().alias(c) for c in totals.columns])
+
+
 # --------------------------------------------------------------------------
 # Headline and single-factor profiles
 # --------------------------------------------------------------------------
@@ -269,15 +279,15 @@ def revenue_concentration(accounts: DataFrame) -> DataFrame:
 def retention_roi_scenarios(accounts: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Win-back campaign return for churned accounts under each recovery scenario.
 
-    The churn figures are one global aggregate (exactly one row), so the
-    cross product with the scenarios never grows beyond the scenario count.
+    The churn figures are one global aggregate (exactly one row), attached
+    to every scenario as scalar subqueries.
     """
     base = accounts.agg(
         count_if(is_churned()).alias("_c"),
         F.coalesce(F.sum(churned_value("MonthlyCharges")), F.lit(0)).cast(MONEY_SUM).alias("_m"),
     )
     s = scenarios.filter(F.col("scenario_kind") == "recovery").select("scenario", "rate", "cost_per_account")
-    j = s.crossJoin(F.broadcast(base))
+    j = _with_scalars(s, base)
     r = _dbl("rate")
     k = _dbl("cost_per_account")
     c = _dbl("_c")
@@ -360,7 +370,7 @@ def contract_conversion_roi(accounts: DataFrame, scenarios: DataFrame) -> DataFr
         (ratio("_m2m_churned", "_n") - ratio("_one_churned", "_one_n")).alias("_delta"),
     )
     s = scenarios.filter(F.col("scenario_kind") == "conversion").select("scenario", "rate", "cost_per_account")
-    j = s.crossJoin(F.broadcast(base))
+    j = _with_scalars(s, base)
     n, r, k, d, a = _dbl("_n"), _dbl("rate"), _dbl("cost_per_account"), F.col("_delta"), F.col("_a")
     saved_monthly = n * r * d * a
     cost = n * r * k
@@ -1104,8 +1114,8 @@ def scorecard(accounts: DataFrame) -> DataFrame:
 
     Every figure is computed from the accounts: the highest-risk service
     segment comes from :func:`service_risk_combos`, the 12-month loss from
-    :func:`forward_risk_12mo`.  All inputs are one-row aggregates, so the
-    cross products below stay one row.
+    :func:`forward_risk_12mo`.  All inputs are one-row aggregates, attached to
+    the headline row as scalar subqueries.
     """
     k = accounts.agg(
         F.count(F.lit(1)).alias("total"),
@@ -1137,9 +1147,8 @@ def scorecard(accounts: DataFrame) -> DataFrame:
         .limit(1)
         .select(F.col("churn_rate_pct").alias("top_rate"), F.col("annual_revenue_at_risk").alias("top_annual"), label.alias("top_label"))
     )
-    top_row = accounts.sparkSession.range(1).join(top, how="left")
     fwd = forward_risk_12mo(accounts).agg(F.sum("projected_annual_revenue_loss").alias("fwd_loss"))
-    row = k.crossJoin(F.broadcast(top_row)).crossJoin(F.broadcast(fwd))
+    row = _with_scalars(_with_scalars(k, top), fwd)
     projected = _dbl("churned") * F.col("a") * F.col("h") - _dbl("churned_clv")
     metrics = [
         ("Total customers in portfolio", F.col("total").cast("string")),
