@@ -2,18 +2,28 @@
 
 A Structured Streaming file source reads the delivered line files; every
 micro-batch is parsed, its malformed lines are quarantined, and its account
-states are upserted into the table with ``foreachBatch``.  Each batch writes
-a new table version named after its batch id, built from the latest earlier
-version, so:
+states are upserted into the table with ``foreachBatch``.
+
+The table is a base plus change sets, so a micro-batch costs as much as its
+own files, not as much as the table::
+
+    <table_root>/base=base/                 stored states before any feed file
+    <table_root>/base=<batch id>/           every state up to that batch (compaction)
+    <table_root>/changes/batch=<batch id>/  the latest state per account of one batch
+
+Readers take the newest complete base and every complete change set after it
+and keep the greatest state per account (the same narrow dedupe the extract
+goes through).  Every ``compact_every`` batches the batch also writes a new
+base, which bounds how many change sets a read merges.  A folder counts only
+once Spark has written its ``_SUCCESS`` marker, so:
 
 * a restart re-runs the last unfinished batch with exactly the same files
   (the source's offset log in the checkpoint pins them) and overwrites that
-  batch's half-written version: no file is lost or applied twice;
-* readers always see a complete version (one with Spark's ``_SUCCESS``
-  marker), never a half-written one.
+  batch's half-written folders: no file is lost or applied twice;
+* readers never see a half-written change set or base.
 
 The upsert keeps the greatest state per account under a total order, so the
-final table is the same whatever the batch boundaries.
+table is the same whatever the batch boundaries and compaction points.
 """
 
 from __future__ import annotations
@@ -21,11 +31,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retentia.operators.merge import feed_states, upsert, visible
+from retentia.operators.merge import STORED_COLUMNS, feed_states, upsert, visible
 from retentia.schema import FEED_LINE_SCHEMA
 from retentia.sources.feed import feed_quarantine, ingest_feed_files
 
-BASE_VERSION = "version=base"
+BASE_FOLDER = "base=base"
+CHANGES_FOLDER = "changes"
+DEFAULT_COMPACT_EVERY = 16
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -35,55 +47,78 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def _complete_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Names of the table's fully written version folders."""
-    fs, root, jvm = _fs_and_path(spark, table_root)
+def _complete_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of ``folder``'s fully written sub-folders whose names start with ``prefix``."""
+    fs, root, jvm = _fs_and_path(spark, folder)
     if not fs.exists(root):
         return []
     names = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             names.append(name)
     return names
 
 
-def _version_name(batch_id: int) -> str:
-    return f"version={batch_id:012d}"
+def _batch_name(prefix: str, batch_id: int) -> str:
+    return f"{prefix}={batch_id:012d}"
+
+
+def _folder_id(name: str) -> int:
+    """The batch id a base or change folder covers (-1 for the starting base)."""
+    value = name.split("=", 1)[1]
+    return -1 if value == "base" else int(value)
 
 
-def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> str | None:
-    """The newest complete version folder (optionally older than a batch id)."""
-    batches = [n for n in _complete_versions(spark, table_root) if n != BASE_VERSION]
-    if before is not None:
-        batches = [n for n in batches if n < _version_name(before)]
-    if batches:
-        return max(batches)
-    return BASE_VERSION if BASE_VERSION in _complete_versions(spark, table_root) else None
+def stored_table(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
+    """Stored states (ordering keys included) as of batch ``upto`` (default: latest)."""
+    root = table_root.rstrip("/")
+    bases = [n for n in _complete_children(spark, root, "base=") if upto is None or _folder_id(n) <= upto]
+    if not bases:
+        raise FileNotFoundError(f"no complete base under {table_root}")
+    base = max(bases, key=_folder_id)
+    since = _folder_id(base)
+    changes = sorted(
+        n
+        for n in _complete_children(spark, f"{root}/{CHANGES_FOLDER}", "batch=")
+        if _folder_id(n) > since and (upto is None or _folder_id(n) <= upto)
+    )
+    current = spark.read.parquet(f"{root}/{base}")
+    if not changes:
+        return current.select(*STORED_COLUMNS)
+    incoming = spark.read.schema(current.schema).parquet(*[f"{root}/{CHANGES_FOLDER}/{n}" for n in changes])
+    return upsert(current, incoming)
 
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current accounts table (hidden ordering keys dropped)."""
-    name = latest_version(spark, table_root)
-    if name is None:
-        raise FileNotFoundError(f"no complete version under {table_root}")
-    return visible(spark.read.parquet(f"{table_root.rstrip('/')}/{name}"))
+    return visible(stored_table(spark, table_root))
 
 
 def ensure_base(spark: SparkSession, base_states: DataFrame, table_root: str) -> None:
     """Write the starting table (the stored extract states) once."""
-    if BASE_VERSION not in _complete_versions(spark, table_root):
-        base_states.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{BASE_VERSION}")
+    if BASE_FOLDER not in _complete_children(spark, table_root.rstrip("/"), "base="):
+        base_states.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{BASE_FOLDER}")
 
 
-def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table_root: str, quarantine_root: str) -> None:
-    """Quarantine a batch's bad lines and upsert its states as version ``batch_id``."""
+def apply_batch(
+    spark: SparkSession,
+    lines: DataFrame,
+    batch_id: int,
+    table_root: str,
+    quarantine_root: str,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+) -> None:
+    """Quarantine a batch's bad lines, store its states, and compact when due."""
     root = table_root.rstrip("/")
-    feed_quarantine(lines).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id:012d}")
-    previous = latest_version(spark, root, before=batch_id)
-    current = spark.read.parquet(f"{root}/{previous}")
-    merged = upsert(current, feed_states(ingest_feed_files(lines)))
-    merged.write.mode("overwrite").parquet(f"{root}/{_version_name(batch_id)}")
+    feed_quarantine(lines).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{_batch_name('batch', batch_id)}")
+    states = feed_states(ingest_feed_files(lines)).select(*STORED_COLUMNS)
+    states.write.mode("overwrite").parquet(f"{root}/{CHANGES_FOLDER}/{_batch_name('batch', batch_id)}")
+    compacted = _batch_name("base", batch_id)
+    due = compact_every > 0 and (batch_id + 1) % compact_every == 0
+    # A re-run batch whose base was already written finds it complete and keeps it.
+    if due and compacted not in _complete_children(spark, root, "base="):
+        stored_table(spark, root, upto=batch_id).write.mode("overwrite").parquet(f"{root}/{compacted}")
 
 
 def start_feed_upsert(
@@ -96,13 +131,15 @@ def start_feed_upsert(
     files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming upsert of feed line files found under ``feed_dir``.
 
     ``base_states`` is the stored form of the accounts before any feed file
     (see :func:`retentia.operators.merge.extract_states`).  With
     ``available_now`` the query applies every file present and stops;
-    otherwise it keeps polling at ``processing_time``.
+    otherwise it keeps polling at ``processing_time``.  Every
+    ``compact_every`` batches a new base is written (0 never compacts).
     """
     ensure_base(spark, base_states, table_root)
     lines = (
@@ -112,7 +149,7 @@ def start_feed_upsert(
         .parquet(feed_dir)
     )
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, batch_id: apply_batch(spark, batch, batch_id, table_root, quarantine_root)
+        lambda batch, batch_id: apply_batch(spark, batch, batch_id, table_root, quarantine_root, compact_every)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from retentia.operators.clean import clean_accounts
@@ -94,7 +96,8 @@ def test_upsert_order_rules(spark):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, clean_accounts(extract).collect()))
 
 
-def test_stream_upsert_equals_batch_merge_and_survives_restart(spark, scratch):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_stream_upsert_equals_batch_merge_and_survives_restart(spark, scratch, compact_every):
     extract = _extract(spark, [("A", "1", T0), ("B", "1", T0)])
     files = [
         ("accounts_1.csv", T0 + dt.timedelta(days=1), [HEADER_LINE, ",".join(fields("A", tenure="2")), "a,b"]),
@@ -116,6 +119,7 @@ def test_stream_upsert_equals_batch_merge_and_survives_restart(spark, scratch):
         quarantine_root=os.path.join(scratch, "quarantine"),
         checkpoint_dir=os.path.join(scratch, "checkpoint"),
         files_per_trigger=1,
+        compact_every=compact_every,
     )
     start_feed_upsert(spark, **args).awaitTermination()
     assert {r["customerID"]: r["tenure"] for r in read_table(spark, args["table_root"]).collect()} == {"A": 2, "B": 1, "C": 9}
@@ -127,6 +131,14 @@ def test_stream_upsert_equals_batch_merge_and_survives_restart(spark, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine", "*")).collect()
     assert [(r["file_name"], r["field_count"]) for r in quarantined] == [("accounts_1.csv", 2)]
+    # Each batch stored only its own accounts; compaction wrote a base every compact_every batches.
+    changes = {
+        name: spark.read.parquet(os.path.join(args["table_root"], "changes", name)).count()
+        for name in sorted(os.listdir(os.path.join(args["table_root"], "changes")))
+    }
+    assert list(changes.values()) == [1, 1, 2]
+    bases = sorted(n for n in os.listdir(args["table_root"]) if n.startswith("base=") and n != "base=base")
+    assert bases == [f"base={i:012d}" for i in range(3) if compact_every and (i + 1) % compact_every == 0]
 
 
 def test_one_pass_merge_equals_incremental_upsert(spark):
