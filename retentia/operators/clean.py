@@ -1,18 +1,14 @@
 """From raw account exports to one clean, typed row per account.
 
 An account is exported many times (once per state), so the current state is
-the latest export.  It is found in three steps that stay correct under skew
-and let Catalyst prune every column a report does not use:
-
-1. a hash aggregate of the latest extraction time per key (three narrow
-   columns, combined map-side, so an account exported millions of times
-   reaches the shuffle as one row per map task);
-2. an equi-join of the exports with those (key, time) pairs, partitioned by
-   both, so a hot account's history spreads over many tasks and only its
-   latest exports survive (AQE splits an oversized group of copies);
-3. a grouped ``max_by`` per column over the remaining ordering keys, which
-   picks the same row for every column; unused columns are simply dropped
-   from the plan, so the scan reads only what the report needs.
+the latest export: the greatest (extracted_at, loaded_at).  It is found with
+one grouped aggregation that stays correct under skew and lets Catalyst
+prune every column a report does not use: each column is ``max_by`` the
+ordering struct, which picks the same row for every column, the map side
+combines an account's exports before the shuffle (an account exported
+millions of times reaches the shuffle as one row per map task), and unused
+columns are dropped from the plan, so the scan reads only what the report
+needs.
 """
 
 from __future__ import annotations
@@ -33,22 +29,19 @@ SENIOR_ALIASES = {"1": "Yes", "0": "No"}
 def latest_state(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is greatest in ``order_cols``.
 
+    One hash aggregation: every column is ``max_by`` the ordering struct, so
+    the map side combines each key's rows before the shuffle (a key holding a
+    third of the table still ships one row per map task), and columns a
+    caller never reads are pruned from the aggregate and the scan.  In the
+    struct a null time orders below any time, as ``max`` would skip it.
+
     Rows tied on every ordering column must be copies (the export promises
     it), so whichever of them ``max_by`` meets first gives the same values.
     Output columns: key, then the other columns in input order.
     """
-    first, rest = order_cols[0], list(order_cols[1:])
-    latest = df.groupBy(F.col(key).alias("_key")).agg(F.max(first).alias("_latest"))
-    candidates = df.join(
-        latest, (df[key] == latest["_key"]) & df[first].eqNullSafe(latest["_latest"]), "inner"
-    ).drop("_key", "_latest")
+    rank = F.struct(*[F.col(c) for c in order_cols])
     others = [c for c in df.columns if c != key]
-    if rest:
-        rank = F.col(rest[0]) if len(rest) == 1 else F.struct(*[F.col(c) for c in rest])
-        picks = [F.max_by(F.col(c), rank).alias(c) for c in others]
-    else:
-        picks = [F.max(F.col(c)).alias(c) for c in others]
-    return candidates.groupBy(key).agg(*picks).select(key, *others)
+    return df.groupBy(key).agg(*[F.max_by(F.col(c), rank).alias(c) for c in others]).select(key, *others)
 
 
 def clean_columns(df: DataFrame) -> list[Column]:

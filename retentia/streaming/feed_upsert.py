@@ -12,7 +12,7 @@ own files, not as much as the table::
     <table_root>/changes/batch=<batch id>/  the latest state per account of one batch
 
 Readers take the newest complete base and every complete change set after it
-and keep the greatest state per account (the same narrow dedupe the extract
+and keep the greatest state per account (the same one-pass dedupe the extract
 goes through).  Every ``compact_every`` batches the batch also writes a new
 base, which bounds how many change sets a read merges.  A folder counts only
 once Spark has written its ``_SUCCESS`` marker, so:
