@@ -1042,6 +1042,16 @@ def cohort_matrix(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _band_churn_rate(all_col: str, churned_col: str) -> Column:
+    """Observed churn rate of a band, rounded half up to 4 places."""
+    return F.round(F.col(churned_col).cast("decimal(20,0)") / F.col(all_col).cast("decimal(20,0)"), 4).cast("decimal(6,4)")
+
+
+def _active_mean_bill(sum_col: str, cnt_col: str) -> Column:
+    """Mean bill of a band's active accounts, rounded half up to 2 places."""
+    return F.round(F.try_divide(F.col(sum_col), F.col(cnt_col).cast("decimal(20,0)")), 2).cast("decimal(10,2)")
+
+
 def forward_risk_12mo(accounts: DataFrame) -> DataFrame:
     """Expected churners and revenue loss over the next year per tenure band.
 
@@ -1056,11 +1066,9 @@ def forward_risk_12mo(accounts: DataFrame) -> DataFrame:
         F.sum(retained_value("MonthlyCharges")).alias("_active_sum"),
         F.count(retained_value("MonthlyCharges")).alias("_active_cnt"),
     )
-    rate = F.round(F.col("_churned").cast("decimal(20,0)") / F.col("_all").cast("decimal(20,0)"), 4).cast("decimal(6,4)")
-    avg = F.round(F.try_divide(F.col("_active_sum"), F.col("_active_cnt").cast("decimal(20,0)")), 2).cast("decimal(10,2)")
     g = g.filter(F.col("active_customers") > 0).select(
-        "tenure_band", "active_customers", avg.alias("avg_monthly_active"),
-        F.col("_active_sum").cast(MONEY_SUM).alias("active_mrr"), rate.alias("observed_churn_rate"),
+        "tenure_band", "active_customers", _active_mean_bill("_active_sum", "_active_cnt").alias("avg_monthly_active"),
+        F.col("_active_sum").cast(MONEY_SUM).alias("active_mrr"), _band_churn_rate("_all", "_churned").alias("observed_churn_rate"),
     )
     expected = F.col("active_customers").cast("decimal(20,0)") * F.col("observed_churn_rate")
     monthly = expected * F.col("avg_monthly_active")
@@ -1109,25 +1117,50 @@ def _money_text(c: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(F.round(c.cast("decimal(38,6)"), 2), 2))
 
 
+SERVICE_CELL = ["InternetService", "OnlineSecurity", "TechSupport", "Contract"]
+
+
 def scorecard(accounts: DataFrame) -> DataFrame:
     """Fourteen headline metrics as (position, metric, value) text rows.
 
-    Every figure is computed from the accounts: the highest-risk service
-    segment comes from :func:`service_risk_combos`, the 12-month loss from
-    :func:`forward_risk_12mo`.  All inputs are one-row aggregates, attached to
-    the headline row as scalar subqueries.
+    Every figure is computed from the accounts in one scan: a single
+    grouping-sets aggregation yields the whole-base totals, the service cells
+    of :func:`service_risk_combos` (the highest-risk one is named) and the
+    tenure bands of :func:`forward_risk_12mo` (their 12-month loss is
+    summed).  That aggregate has at most one row per cell and band, so the
+    ranking of cells and the final one-row roll-up run over a bounded frame.
     """
-    k = accounts.agg(
-        F.count(F.lit(1)).alias("total"),
+    per_set = accounts.groupingSets([SERVICE_CELL, ["tenure_band"], []], *SERVICE_CELL, "tenure_band").agg(
+        F.grouping("Contract").alias("_no_cell"),
+        F.grouping("tenure_band").alias("_no_band"),
+        F.count(F.lit(1)).alias("n"),
         count_if(is_churned()).alias("churned"),
-        money_sum(churned_value("MonthlyCharges")).alias("churned_mrr"),
-        money_sum(churned_value("TotalCharges")).alias("churned_clv"),
-        money_sum(retained_value("TotalCharges")).alias("retained_clv"),
-        money_sum("TotalCharges").alias("portfolio_clv"),
+        count_if(is_retained()).alias("retained"),
+        F.sum(churned_value("MonthlyCharges")).alias("churned_mrr"),
+        F.sum(retained_value("MonthlyCharges")).alias("active_sum"),
+        F.count(retained_value("MonthlyCharges")).alias("active_cnt"),
+        F.sum(churned_value("TotalCharges")).alias("churned_clv"),
+        F.sum(retained_value("TotalCharges")).alias("retained_clv"),
+        F.sum("TotalCharges").alias("portfolio_clv"),
         mean(retained_value("tenure")).alias("h"),
         mean(churned_value("MonthlyCharges")).alias("a"),
     )
-    combos = service_risk_combos(accounts)
+    is_total = (F.col("_no_cell") == 1) & (F.col("_no_band") == 1)
+    is_band = (F.col("_no_cell") == 1) & (F.col("_no_band") == 0)
+    # Service cells that qualify for service_risk_combos (same filter and size floor).
+    is_cell = (
+        (F.col("_no_cell") == 0)
+        & (F.col("InternetService") != "No")
+        & (F.col("OnlineSecurity") != "No internet service")
+        & (F.col("TechSupport") != "No internet service")
+        & (F.col("n") >= F.lit(30))
+    )
+    rate = pct("churned", "n")
+    cell_order = Window.partitionBy(is_cell).orderBy(
+        rate.desc_nulls_last(),
+        F.col("n").desc(),
+        *[F.col(c).asc_nulls_first() for c in SERVICE_CELL],
+    )
     label = F.concat_ws(
         " + ",
         F.coalesce(F.col("InternetService"), F.lit("null")),
@@ -1135,20 +1168,24 @@ def scorecard(accounts: DataFrame) -> DataFrame:
         F.concat(F.lit("TechSupport "), F.coalesce(F.col("TechSupport"), F.lit("null"))),
         F.coalesce(F.col("Contract"), F.lit("null")),
     )
-    top = (
-        combos.orderBy(
-            F.col("churn_rate_pct").desc_nulls_last(),
-            F.col("n").desc(),
-            F.col("InternetService").asc_nulls_first(),
-            F.col("OnlineSecurity").asc_nulls_first(),
-            F.col("TechSupport").asc_nulls_first(),
-            F.col("Contract").asc_nulls_first(),
-        )
-        .limit(1)
-        .select(F.col("churn_rate_pct").alias("top_rate"), F.col("annual_revenue_at_risk").alias("top_annual"), label.alias("top_label"))
-    )
-    fwd = forward_risk_12mo(accounts).agg(F.sum("projected_annual_revenue_loss").alias("fwd_loss"))
-    row = _with_scalars(_with_scalars(k, top), fwd)
+    expected = F.col("retained").cast("decimal(20,0)") * _band_churn_rate("n", "churned")
+    band_annual_loss = (expected * _active_mean_bill("active_sum", "active_cnt") * F.lit(12)).cast("double")
+    ranked = per_set.select("*", (is_cell & (F.row_number().over(cell_order) == 1)).alias("_top"))
+    top = F.col("_top")
+    row = ranked.agg(
+        F.coalesce(F.max(F.when(is_total, F.col("n"))), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.max(F.when(is_total, F.col("churned"))), F.lit(0)).cast("bigint").alias("churned"),
+        *[
+            F.coalesce(F.max(F.when(is_total, F.col(c))), F.lit(0)).cast(MONEY_SUM).alias(c)
+            for c in ["churned_mrr", "churned_clv", "retained_clv", "portfolio_clv"]
+        ],
+        F.max(F.when(is_total, F.col("h"))).alias("h"),
+        F.max(F.when(is_total, F.col("a"))).alias("a"),
+        F.max(F.when(top, rate)).alias("top_rate"),
+        F.max(F.when(top, twelve_times(F.coalesce(F.col("churned_mrr"), F.lit(0))))).alias("top_annual"),
+        F.max(F.when(top, label)).alias("top_label"),
+        F.sum(F.when(is_band & (F.col("retained") > 0), band_annual_loss)).alias("fwd_loss"),
+    )
     projected = _dbl("churned") * F.col("a") * F.col("h") - _dbl("churned_clv")
     metrics = [
         ("Total customers in portfolio", F.col("total").cast("string")),

@@ -121,3 +121,25 @@ def test_top_k_reports_are_totally_ordered(accounts):
     rows = reports.top_accounts(accounts).collect()
     bills = [r["MonthlyCharges"] for r in rows]
     assert bills == sorted(bills, reverse=True)
+
+
+def test_scorecard_agrees_with_the_reports_it_summarises(accounts):
+    rows = {r["position"]: r["value"] for r in reports.scorecard(accounts).collect()}
+    assert sorted(rows) == list(range(1, 15))
+    assert rows[1] == str(accounts.count())
+    assert rows[2] == str(accounts.filter(F.col("Churn_Binary") == 1).count())
+    combos = reports.service_risk_combos(accounts).orderBy(
+        F.col("churn_rate_pct").desc_nulls_last(), F.col("n").desc(),
+        *[F.col(c).asc_nulls_first() for c in ["InternetService", "OnlineSecurity", "TechSupport", "Contract"]],
+    ).first()
+    assert rows[11].startswith(f"{Decimal(repr(combos['churn_rate_pct'])).quantize(Decimal('0.01'), 'ROUND_HALF_UP'):,}% (")
+    assert rows[11].endswith(f"{combos['Contract']})")
+    loss = reports.forward_risk_12mo(accounts).agg(F.sum("projected_annual_revenue_loss")).first()[0]
+    assert rows[13] == "${:,.2f}".format(Decimal(repr(loss)).quantize(Decimal("0.01"), "ROUND_HALF_UP"))
+
+
+def test_scorecard_of_no_accounts_is_fourteen_rows(spark):
+    empty = spark.createDataFrame([], CLEAN_SCHEMA)
+    rows = reports.scorecard(empty).collect()
+    assert [r["position"] for r in rows] == list(range(1, 15))
+    assert rows[0]["value"] == "0"
