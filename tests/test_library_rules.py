@@ -1,4 +1,4 @@
-"""Library code stays on the JVM path: no Python UDFs, no pandas round trips."""
+"""Account analytics stay on the JVM path, and depend on no optional part."""
 
 from __future__ import annotations
 
@@ -10,8 +10,17 @@ LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "retentia"
 COLLECT_ALLOWED = {"operators/tiers.py", "operators/quality.py", "plans/data_tables.py"}
 
 
+# Corpus operators are an optional part with rules of its own.
+OPTIONAL = LIBRARY / "llm"
+
+
 def library_files():
-    return [p for p in LIBRARY.rglob("*.py")]
+    return [p for p in LIBRARY.rglob("*.py") if OPTIONAL not in p.parents]
+
+
+def test_nothing_imports_the_optional_part():
+    for path in library_files():
+        assert "retentia.llm" not in path.read_text(), path
 
 
 def test_no_python_udfs_or_pandas_round_trips():
