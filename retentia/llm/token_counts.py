@@ -92,7 +92,7 @@ def count_tokens(docs: DataFrame, pieces: list[bytes]) -> DataFrame:
                 parts = (text.as_py() or b"").split()
                 if len(known) > CACHED_WORDS:
                     known = {}
-                for word in set(parts) - known.keys():
+                for word in {w for w in parts if w not in known}:
                     known[word] = matcher.count(WORD_START + word)
                 words.append(len(parts))
                 tokens.append(sum(map(known.__getitem__, parts)))

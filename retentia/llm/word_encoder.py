@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
+from array import array
+
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 PUNCTUATION = ".,;:!?"
+#: Every letter before this one has a single letter as its lower case.
+PLAIN_LETTERS = "İ"
 
 
 class WordEncoder:
@@ -14,33 +18,44 @@ class WordEncoder:
 
     For tokenizers that drop white space, ignore case and separate letters
     from punctuation, so that a text's ids are those of its words in order.
-    Each word is encoded once and kept; when the store is full it starts
-    afresh, which bounds its memory whatever the vocabulary of the corpus.
+    Words are encoded once and kept in two generations: when the newer one is
+    full it replaces the older, so memory is bounded and frequent words stay.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        spell = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(i) for i in range(128, ord(PLAIN_LETTERS)) if chr(i).isalpha()]
+        # The model's own alphabet spells out bytes; ASCII letters stand for themselves.
+        self.spelled = {ord(x): spell.pre_tokenize_str(x)[0][0] for x in letters}
+        self._learn(set(PUNCTUATION))
 
     def _plain(self, word: str) -> bytes:
-        """Ids of a lower-case word of ASCII letters, past the text clean-up that it doesn't need."""
-        ids = self.known.get(word)
+        """Ids of a lower-case word of plain letters, past the clean-up that only other texts need."""
+        ids = self.known.get(word) or self.older.get(word)
         if ids is None:
-            ids = self.known[word] = np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+            spelled = word if word.isascii() else word.translate(self.spelled)
+            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        self.known[word] = ids
         return ids
 
     def _learn(self, words: set[str]) -> None:
-        whole = []
+        known, older, whole = self.known, self.older, []
         for word in words:
+            if word in older:
+                known[word] = older[word]
+                continue
             core = word.rstrip(PUNCTUATION)
             tail = word[len(core) :]
-            if core.isascii() and core.isalpha() and (not tail or tail in self.known):
-                self.known[word] = self._plain(core.lower()) + (self.known[tail] if tail else b"")
+            if core.isalpha() and max(core) < PLAIN_LETTERS and len(tail) < 2:
+                known[word] = self._plain(core.lower()) + (known[tail] if tail else b"")
             else:
                 whole.append(word)
         for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            known[word] = array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -49,8 +64,7 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            if not self.known:
+                self.known, self.older = {}, self.known
                 self._learn(set(PUNCTUATION))
-            self._learn(set(words) - self.known.keys())
+            self._learn({w for w in words if w not in self.known})
         return b"".join(map(self.known.__getitem__, words))
