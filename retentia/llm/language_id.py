@@ -170,7 +170,8 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_windows: int
             scores = np.clip(found[np.arange(len(best)), best], 0, 1)
             yield pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(scores)], ["label", "score"])
 
-    guessed = docs.withColumn("lang_pred", guess("text"))
+    # Not deterministic to the planner, which otherwise runs it again for a filter on its result.
+    guessed = docs.withColumn("lang_pred", guess.asNondeterministic()("text"))
     return guessed.withColumns({
         "score": F.when(has_letter("text"), F.col("lang_pred.score")).otherwise(F.lit(0.0)),
         "lang_pred": F.when(has_letter("text"), F.col("lang_pred.label")).otherwise(F.lit(UNDETERMINED)),
