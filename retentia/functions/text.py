@@ -15,7 +15,7 @@ WHITESPACE = " \t\n\r\f\x0b"
 
 # A plain decimal number: optional sign, digits, optional fraction.  Currency
 # signs, thousands separators, exponents and words do not qualify.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip(col: Column | str) -> Column:
@@ -61,5 +61,5 @@ def parse_whole_number(col: Column | str) -> Column:
     """Stripped text as an int when it is a plain number with no fraction (12.0 is 12)."""
     c = F.col(col) if isinstance(col, str) else col
     value = strip(c).try_cast("decimal(38,10)")
-    digits_only = c.rlike(r"^[0-9]{1,9}$")  # the common case: a plain count of months
-    return F.when(digits_only, c.cast("int")).when(is_plain_number(c) & (value == F.floor(value)), value.try_cast("int"))
+    digits_only = c.rlike(r"^[0-9]{1,9}\z")  # the common case: a plain count of months
+    return F.when(digits_only, c.try_cast("int")).when(is_plain_number(c) & (value == F.floor(value)), value.try_cast("int"))

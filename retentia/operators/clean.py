@@ -29,7 +29,7 @@ SENIOR_ALIASES = {"1": "Yes", "0": "No"}
 def latest_state(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is greatest in ``order_cols``.
 
-    One hash aggregation: every column is ``max_by`` the ordering struct, so
+    One aggregation: every column is ``max_by`` the ordering struct, so
     the map side combines each key's rows before the shuffle (a key holding a
     third of the table still ships one row per map task), and columns a
     caller never reads are pruned from the aggregate and the scan.  In the
@@ -44,6 +44,17 @@ def latest_state(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFram
     return df.groupBy(key).agg(*[F.max_by(F.col(c), rank).alias(c) for c in others]).select(key, *others)
 
 
+def latest_row(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+    """``latest_state`` for callers that read every column.
+
+    One ``max_by`` carries the whole row, so the ordering columns go through
+    the shuffle once and not once for each column; nothing can be pruned.
+    """
+    others = [c for c in df.columns if c != key]
+    latest = F.max_by(F.struct(*others), F.struct(*order_cols)).alias("_row")
+    return df.groupBy(key).agg(latest).select(key, *[F.col("_row")[c].alias(c) for c in others])
+
+
 def clean_columns(df: DataFrame) -> list[Column]:
     """Typed, canonical versions of the 21 raw text columns (in table order)."""
     out = []
@@ -78,9 +89,12 @@ def standardize(df: DataFrame, keep: Sequence[str] = ("extracted_at",)) -> DataF
     )
 
 
-def clean_accounts(extract: DataFrame) -> DataFrame:
+def clean_accounts(extract: DataFrame, whole: bool = False) -> DataFrame:
     """Current clean state of every account of a raw extract.
 
+    ``whole`` says that all columns will be read, which a narrower shuffle
+    serves; a report that reads a few does better without it.
+
     The key is the customerID without surrounding white space; the state is
     the export with the latest extracted_at, then the latest loaded_at.
     """
@@ -90,5 +104,5 @@ def clean_accounts(extract: DataFrame) -> DataFrame:
         "extracted_at",
         "loaded_at",
     )
-    latest = latest_state(keyed, KEY, ["extracted_at", "loaded_at"])
+    latest = (latest_row if whole else latest_state)(keyed, KEY, ["extracted_at", "loaded_at"])
     return standardize(latest).select(*CLEAN_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.text import strip
-from retentia.operators.clean import latest_state, standardize
+from retentia.operators.clean import latest_row, standardize
 from retentia.schema import CLEAN_COLUMNS, KEY, RAW_COLUMNS
 
 SOURCE_EXTRACT = "extract"
@@ -63,18 +63,18 @@ def feed_candidates(feed_rows: DataFrame) -> DataFrame:
 
 def extract_states(extract: DataFrame) -> DataFrame:
     """The latest extract state per account, in stored form."""
-    return _stored(latest_state(extract_candidates(extract), KEY, ORDER_COLUMNS))
+    return _stored(latest_row(extract_candidates(extract), KEY, ORDER_COLUMNS))
 
 
 def feed_states(feed_rows: DataFrame) -> DataFrame:
     """The latest feed state per account from parsed feed rows, in stored form."""
-    return _stored(latest_state(feed_candidates(feed_rows), KEY, ORDER_COLUMNS))
+    return _stored(latest_row(feed_candidates(feed_rows), KEY, ORDER_COLUMNS))
 
 
 def merged_states(extract: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Extract and feed states upserted in one pass: one dedupe over both candidate sets."""
     both = extract_candidates(extract).unionByName(feed_candidates(feed_rows))
-    return _stored(latest_state(both, KEY, ORDER_COLUMNS))
+    return _stored(latest_row(both, KEY, ORDER_COLUMNS))
 
 
 def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     Accounts only in ``incoming`` are added; none is removed.
     """
     both = current.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
-    return latest_state(both, KEY, ORDER_COLUMNS).select(*STORED_COLUMNS)
+    return latest_row(both, KEY, ORDER_COLUMNS).select(*STORED_COLUMNS)
 
 
 def visible(stored: DataFrame) -> DataFrame:

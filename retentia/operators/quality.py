@@ -48,7 +48,7 @@ def raw_quality_report(extract: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(cond, w)), F.lit(0))
 
     aggs = [
-        F.sum(w).alias("row_count"),
+        F.coalesce(F.sum(w), F.lit(0)).alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(strip(KEY)).alias("distinct_keys"),
     ]
@@ -131,11 +131,14 @@ def raw_value_counts(extract: DataFrame) -> DataFrame:
 
 
 def numeric_ranges(extract: DataFrame) -> DataFrame:
-    """Parsed count, least and greatest value of each numeric text column."""
+    """How many cells are plain numbers, and the least and greatest, per numeric text column.
+
+    A number too large for decimal(12,2) counts but can't be the least or greatest.
+    """
     aggs = []
     for i, c in enumerate(NUMERIC_TEXT_COLUMNS):
         value = F.when(is_plain_number(c), strip(c).try_cast("decimal(12,2)"))
-        aggs += [F.count(value).alias(f"p{i}"), F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}")]
+        aggs += [F.count_if(is_plain_number(c)).alias(f"p{i}"), F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}")]
     wide = extract.agg(*aggs)
     structs = [
         F.struct(

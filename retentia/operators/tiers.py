@@ -1,48 +1,34 @@
-"""Turn small rule tables (value tiers) into column expressions.
+"""Attach value tiers from a rule table of any size.
 
-A tier table holds a few rules, not data: it is read once on the driver,
-behind a hard row limit, and compiled into a CASE expression so every
-account is tiered inside the scan's projection, with no join and no shuffle.
+The rules, in order, become one array that a scalar subquery hands to the scan,
+so accounts are tiered in its projection: no join, no shuffle, and nothing is
+read while a query is being built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULE_ROWS = 64
-
 
-def read_rules(table: DataFrame, order_by: str, max_rows: int = MAX_RULE_ROWS) -> list:
-    rows = table.orderBy(order_by).take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"rule table has more than {max_rows} rows; it is meant to hold a few tiers")
-    return rows
+def _with_first(df: DataFrame, tiers: DataFrame, fits: Callable[[Column], Column], column: str, name: str) -> DataFrame:
+    """``df`` with ``column`` of the first tier, by tier_order, for which ``fits`` holds; else null."""
+    rule = F.struct("tier_order", "lower_bound", "tier", "cost_per_contact")
+    rules = tiers.agg(F.sort_array(F.collect_list(rule)).alias("rules")).scalar()
+    return df.withColumn("_rules", rules).withColumn(name, F.get(F.filter("_rules", fits), 0)[column]).drop("_rules")
 
 
-def value_tier_expr(tiers: DataFrame, bill: str = "MonthlyCharges") -> Column:
-    """First tier, by tier_order, whose lower_bound the bill reaches.
+def with_value_tier(df: DataFrame, tiers: DataFrame, bill: str = "MonthlyCharges") -> DataFrame:
+    """``df`` with value_tier: the first tier, by tier_order, whose lower_bound the bill reaches.
 
     A null lower_bound is always reached, so a null bill falls to the tier
     without a bound.  No matching tier gives null.
     """
-    expr = None
-    b = F.col(bill)
-    for row in read_rules(tiers, "tier_order"):
-        cond = F.lit(True) if row["lower_bound"] is None else (b >= F.lit(row["lower_bound"]))
-        expr = F.when(cond, F.lit(row["tier"])) if expr is None else expr.when(cond, F.lit(row["tier"]))
-    if expr is None:
-        return F.lit(None).cast("string")
-    return expr.otherwise(F.lit(None).cast("string"))
-
-
-def tier_cost_expr(tiers: DataFrame, tier_col: str = "value_tier") -> Column:
-    """Cost of one contact for the tier named in ``tier_col``."""
-    expr = None
-    t = F.col(tier_col)
-    for row in read_rules(tiers, "tier_order"):
-        cost = F.lit(row["cost_per_contact"]).cast("decimal(10,2)")
-        expr = F.when(t == row["tier"], cost) if expr is None else expr.when(t == row["tier"], cost)
-    if expr is None:
-        return F.lit(None).cast("decimal(10,2)")
-    return expr.otherwise(F.lit(None).cast("decimal(10,2)"))
+    return _with_first(df, tiers, lambda r: r["lower_bound"].isNull() | (F.col(bill) >= r["lower_bound"]), "tier", "value_tier")
+
+
+def with_tier_cost(df: DataFrame, tiers: DataFrame, tier_col: str = "value_tier") -> DataFrame:
+    """``df`` with cost_per_contact, the cost of one contact for the tier named in ``tier_col``."""
+    return _with_first(df, tiers, lambda r: r["tier"] == F.col(tier_col), "cost_per_contact", "cost_per_contact")

@@ -28,7 +28,7 @@ from retentia.sources.tables import read_extract, read_feed_lines
 
 def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current clean state of every account of the raw extract."""
-    return _clean_accounts(read_extract(spark, source_dir))
+    return _clean_accounts(read_extract(spark, source_dir), whole=True)
 
 
 def write_clean_accounts(spark: SparkSession, source_dir: str, output_path: str) -> dict[str, list]:
@@ -40,7 +40,7 @@ def write_clean_accounts(spark: SparkSession, source_dir: str, output_path: str)
     """
     extract = read_extract(spark, source_dir)
     raw_report = quality.raw_quality_report(extract).collect()
-    _clean_accounts(extract).write.mode("overwrite").parquet(output_path)
+    _clean_accounts(extract, whole=True).write.mode("overwrite").parquet(output_path)
     clean_report = quality.clean_quality_report(spark.read.parquet(output_path)).collect()
     return {"raw_quality_report": raw_report, "clean_quality_report": clean_report}
 

@@ -36,7 +36,7 @@ from retentia.operators.segments import (
     segment_profile,
     unpivot_profile,
 )
-from retentia.operators.tiers import tier_cost_expr, value_tier_expr
+from retentia.operators.tiers import with_tier_cost, with_value_tier
 from retentia.schema import ALL_ADDONS, MONEY_SUM, PROTECTIVE_ADDONS
 
 MONTH_TO_MONTH = "Month-to-month"
@@ -712,7 +712,7 @@ def high_value() -> Column:
 
 
 def value_tier_distribution(accounts: DataFrame, tiers: DataFrame) -> DataFrame:
-    return segment_profile(accounts, [value_tier_expr(tiers).alias("value_tier")])
+    return segment_profile(with_value_tier(accounts, tiers), [F.col("value_tier")])
 
 
 def hv_by_contract(accounts: DataFrame) -> DataFrame:
@@ -759,7 +759,7 @@ PRIORITY_OTHER = "4 — MONITOR"
 
 def retention_priority_matrix(accounts: DataFrame, tiers: DataFrame, min_size: int = 30) -> DataFrame:
     """Priority per value tier x contract x tenure band, from rounded rate and bill."""
-    g = accounts.groupBy(value_tier_expr(tiers).alias("value_tier"), "Contract", "tenure_band").agg(
+    g = with_value_tier(accounts, tiers).groupBy("value_tier", "Contract", "tenure_band").agg(
         F.count(F.lit(1)).alias("customers"),
         count_if(is_churned()).alias("churned"),
         mean("MonthlyCharges").alias("avg_monthly"),
@@ -890,11 +890,11 @@ def top_accounts(accounts: DataFrame, k: int = 20) -> DataFrame:
 
 def roi_by_value_tier(accounts: DataFrame, tiers: DataFrame) -> DataFrame:
     """Cost and return of contacting churned accounts per value tier."""
-    g = accounts.filter(is_churned()).groupBy(value_tier_expr(tiers).alias("value_tier")).agg(
+    g = with_value_tier(accounts.filter(is_churned()), tiers).groupBy("value_tier").agg(
         F.count(F.lit(1)).alias("churned_customers"),
         F.sum("MonthlyCharges").cast(MONEY_SUM).alias("churned_mrr"),
     )
-    g = g.withColumn("cost_per_contact", tier_cost_expr(tiers))
+    g = with_tier_cost(g, tiers)
     annual = twelve_times("churned_mrr")
     contact_cost = _dbl("churned_customers") * _dbl("cost_per_contact")
     saved = F.lit(SAVE_RATE) * annual.cast("double")

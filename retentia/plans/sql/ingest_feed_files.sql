@@ -2,7 +2,7 @@
 WITH p AS (
     SELECT file_name, line_no, received_at, line, regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS t FROM account_feed_lines),
 s AS (
-    SELECT file_name, line_no, received_at, regexp_extract_all(t, '(?:^|,)("[^"]*(?:"|$)|[^,]*)', 1) AS f
+    SELECT file_name, line_no, received_at, regexp_extract_all(',' || t, ',("[^"]*(?:"|$)|[^,]*)', 1) AS f
     FROM p WHERE t <> '' AND t <> 'customerID,gender,SeniorCitizen,Partner,Dependents,tenure,PhoneService,MultipleLines,InternetService,OnlineSecurity,OnlineBackup,DeviceProtection,TechSupport,StreamingTV,StreamingMovies,Contract,PaperlessBilling,PaymentMethod,MonthlyCharges,TotalCharges,Churn')
 SELECT file_name, line_no, received_at,
        regexp_replace(f[1], '^"(.*)"$', '\1') AS customerID,

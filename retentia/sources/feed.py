@@ -17,9 +17,10 @@ from retentia.schema import RAW_COLUMNS
 HEADER_LINE = ",".join(RAW_COLUMNS)
 BYTE_ORDER_MARK = "\ufeff"
 
-# One field: a double-quoted run (to its closing quote, or to the end of a cut
-# line) or anything up to the next comma, preceded by the start or a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:"|\z)|[^,]*)'
+# One field with the comma before it: a double-quoted run (to its closing quote,
+# or to the end of a cut line) or anything up to the next comma.  The first field
+# gets a comma too, so that an empty one is a match like any other.
+FIELD_PATTERN = r',("[^"]*(?:"|\z)|[^,]*)'
 
 
 def prepared_line() -> Column:
@@ -32,7 +33,7 @@ def split_lines(feed_lines: DataFrame) -> DataFrame:
     """Prepared, non-empty, non-header lines with their fields and field count."""
     prepared = feed_lines.select("file_name", "line_no", "received_at", "line", prepared_line().alias("_text"))
     content = prepared.filter((F.col("_text") != "") & (F.col("_text") != HEADER_LINE))
-    fields = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1)
     return content.select("file_name", "line_no", "received_at", "line", fields.alias("_fields")).withColumn(
         "field_count", F.size("_fields")
     )

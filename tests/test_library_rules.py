@@ -6,8 +6,8 @@ import pathlib
 import re
 
 LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "retentia"
-# Driver-side reads of bounded things: rule tables, quality reports, listing files.
-COLLECT_ALLOWED = {"operators/tiers.py", "operators/quality.py", "plans/data_tables.py"}
+# Driver-side reads of bounded things: quality reports, listing files.
+COLLECT_ALLOWED = {"operators/quality.py", "plans/data_tables.py"}
 
 
 # Corpus operators are an optional part with rules of its own.
