@@ -141,14 +141,17 @@ def train_models(accounts: DataFrame, partitions: int | None = None) -> dict[str
     spark = accounts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     train = labelled_accounts(accounts).filter(~is_test_account())
-    train = train.repartition(n, KEY).sortWithinPartitions(KEY)
-    return {name: model_pipeline(name).fit(train) for name in MODEL_NAMES}
+    train = train.repartition(n, KEY).sortWithinPartitions(KEY).persist()  # cleaned once for all three
+    try:
+        return {name: model_pipeline(name).fit(train) for name in MODEL_NAMES}
+    finally:
+        train.unpersist()
 
 
 def save_models(models: dict[str, PipelineModel], folder: str) -> None:
-    """Save each fitted pipeline (encoding included), replacing earlier copies."""
+    """Save each fitted pipeline (encoding included) to a new folder."""
     for name, model in models.items():
-        model.write().overwrite().save(f"{folder.rstrip('/')}/{name}")
+        model.write().save(f"{folder.rstrip('/')}/{name}")
 
 
 def load_models(folder: str) -> dict[str, PipelineModel]:

@@ -185,10 +185,29 @@ def tenure_group_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-class QualityGateError(RuntimeError):
-    """Raised when a post-cleaning check fails and the table must not be published."""
+def release_checks(clean: DataFrame, extract: DataFrame, row_count: int | None = None, churned_customers: int | None = None) -> DataFrame:
+    """What must hold before a clean accounts table is published, one row per check.
 
-
-def failed_checks(report: DataFrame) -> list:
-    """The FAIL rows of a clean quality report (a report holds a few dozen rows)."""
-    return report.filter(F.col("status") == "FAIL").collect()
+    The expected numbers of accounts and of churned accounts come from the raw
+    extract unless control totals are given.
+    """
+    latest = extract.groupBy(strip(KEY)).agg(F.max_by("Churn", F.struct("extracted_at", "loaded_at")).alias("Churn"))
+    raw = latest.agg(F.count("*").alias("raw_rows"), F.count_if(F.lower(strip("Churn")) == "yes").alias("raw_churned"))
+    observed = clean.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("TotalCharges").isNull()).alias("null_total_charges"),
+        F.count_if(F.col("Churn_Binary") == 1).alias("churned_customers"),
+        F.count_if(~F.coalesce(F.col("SeniorCitizen").isin("Yes", "No"), F.lit(False))).alias("senior_citizen"),
+        F.count_if(F.col("tenure_band") == UNKNOWN_BAND).alias("unknown_band"),
+    )
+    expected = {
+        "row_count": F.col("raw_rows") if row_count is None else F.lit(row_count),
+        "null_total_charges": F.lit(0),
+        "churned_customers": F.col("raw_churned") if churned_customers is None else F.lit(churned_customers),
+        "senior_citizen": F.lit(0),
+        "unknown_band": F.lit(0),
+    }
+    rows = [F.struct(F.lit(c).alias("check"), F.col(c).alias("observed"), e.cast("bigint").alias("expected")) for c, e in expected.items()]
+    # Both sides are one row.
+    checks = observed.join(raw, F.lit(True)).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return checks.withColumn("status", F.when(F.col("observed") == F.col("expected"), F.lit("PASS")).otherwise(F.lit("FAIL")))

@@ -11,14 +11,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.operators import eda, model, quality
+from retentia.operators import eda, history, model, quality
 from retentia.operators.clean import clean_accounts as _clean_accounts
 from retentia.operators.merge import feed_states, upsert, visible
 from retentia.operators.merge import merged_states as _merged_states
 from retentia.operators.ranking import global_rank
 from retentia.schema import CLEAN_COLUMNS, KEY
 from retentia.session import shared_scratch
-from retentia.sources import csv_export, feed
+from retentia.sources import csv_export, feed, releases
 from retentia.sources.tables import read_extract, read_feed_lines
 
 # --------------------------------------------------------------------------
@@ -31,18 +31,39 @@ def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_accounts(read_extract(spark, source_dir), whole=True)
 
 
-def write_clean_accounts(spark: SparkSession, source_dir: str, output_path: str) -> dict[str, list]:
-    """Build and publish the clean accounts table, with quality reports around it.
+def write_clean_accounts(
+    spark: SparkSession,
+    source_dir: str,
+    output_path: str | None = None,
+    row_count: int | None = None,
+    churned_customers: int | None = None,
+) -> DataFrame:
+    """Publish the clean accounts table if its release checks pass, and return the checks.
 
-    The raw report runs first, the table is written (replacing earlier
-    output; a rerun after a stop writes the same rows), then the clean report
-    runs over what was written.  Both reports are returned as rows.
+    If one fails, readers keep the earlier release.  ``row_count`` and
+    ``churned_customers`` are control totals that replace those counted in the
+    extract.  Without ``output_path`` the table goes to a fresh folder under the
+    session's checkpoint location.
     """
     extract = read_extract(spark, source_dir)
-    raw_report = quality.raw_quality_report(extract).collect()
-    _clean_accounts(extract, whole=True).write.mode("overwrite").parquet(output_path)
-    clean_report = quality.clean_quality_report(spark.read.parquet(output_path)).collect()
-    return {"raw_quality_report": raw_report, "clean_quality_report": clean_report}
+    release = releases.write_release(clean_accounts(spark, source_dir), output_path or shared_scratch(spark, "clean-accounts"))
+    found = quality.release_checks(spark.read.parquet(release), extract, row_count, churned_customers).collect()
+    passed = all(r["status"] == "PASS" for r in found)
+    if passed:
+        releases.mark_release(spark, release)
+    schema = "check string, observed bigint, expected bigint, status string, published boolean"
+    return spark.createDataFrame([(*r, passed) for r in found], schema)
+
+
+def account_history(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write what held for each account from when to when, and return the written table."""
+    changes = history.account_history(read_extract(spark, source_dir))
+    return releases.publish(changes, output_path or shared_scratch(spark, "account-history"))
+
+
+def revenue_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in recurring revenue, by cause."""
+    return history.revenue_movement(read_extract(spark, source_dir))
 
 
 # --------------------------------------------------------------------------
@@ -153,17 +174,17 @@ def merge_feed_into_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_merged_accounts(spark: SparkSession, source_dir: str, output_path: str, quarantine_path: str) -> None:
     """Publish the merged accounts table (with its ordering keys) and the quarantined lines.
 
-    Re-running with the same files writes the same table: the upsert keeps the
+    Re-running with the same files publishes the same rows: the upsert keeps the
     greatest state per account under a total order.
     """
-    feed.feed_quarantine(read_feed_lines(spark, source_dir)).write.mode("overwrite").parquet(quarantine_path)
-    merged_states(spark, source_dir).write.mode("overwrite").parquet(output_path)
+    releases.publish(feed.feed_quarantine(read_feed_lines(spark, source_dir)), quarantine_path)
+    releases.publish(merged_states(spark, source_dir), output_path)
 
 
-def apply_feed_files(spark: SparkSession, stored_path: str, feed_lines: DataFrame, output_path: str) -> None:
-    """Upsert further feed lines into a stored merged table, writing a new version."""
-    current = spark.read.parquet(stored_path)
-    upsert(current, feed_states(feed.ingest_feed_files(feed_lines))).write.mode("overwrite").parquet(output_path)
+def apply_feed_files(spark: SparkSession, table_path: str, feed_lines: DataFrame) -> None:
+    """Upsert further feed lines into a published merged table, as its next release."""
+    current = releases.read_release(spark, table_path)
+    releases.publish(upsert(current, feed_states(feed.ingest_feed_files(feed_lines))), table_path)
 
 
 # --------------------------------------------------------------------------
@@ -186,18 +207,18 @@ def export_clean_csv(spark: SparkSession, source_dir: str, output_path: str | No
 # Churn models
 # --------------------------------------------------------------------------
 
-_fitted: dict[tuple[str, str], tuple[str, dict[str, PipelineModel]]] = {}
+_fitted: dict[tuple, dict[str, PipelineModel]] = {}
 
 
 def trained_models(spark: SparkSession, source_dir: str) -> dict[str, PipelineModel]:
-    """Fit (once per application and input folder) and save the three churn models."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """Fit and save the three churn models, once per application and state of the extract's files."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = read_extract(spark, source_dir).agg(F.count("*"), F.min(file), F.max(file), F.sum(F.xxhash64(file) % 1_000_003)).first()
+    key = (spark.sparkContext.applicationId, source_dir, str(state))
     if key not in _fitted:
-        models = model.train_models(clean_accounts(spark, source_dir))
-        folder = shared_scratch(spark, "churn-models")
-        model.save_models(models, folder)
-        _fitted[key] = (folder, models)
-    return _fitted[key][1]
+        _fitted[key] = model.train_models(clean_accounts(spark, source_dir))
+        model.save_models(_fitted[key], shared_scratch(spark, "churn-models"))
+    return _fitted[key]
 
 
 def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,276 +1,104 @@
 """Reports run straight from the raw tables.
 
-Each function takes a session and the folder holding the tables
+Each query takes a session and the folder holding the tables
 (``account_extract.parquet`` and, where needed, ``value_tiers.parquet`` or
 ``retention_scenarios.parquet``), builds the clean accounts in the same plan
-and returns the report as a lazy DataFrame.
+and returns the report of the same name as a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
+from retentia.operators import survival
 from retentia.operators.clean import clean_accounts
 from retentia.plans import reports
 from retentia.sources.tables import read_extract, read_scenarios, read_value_tiers
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean current state of every account of the folder's raw extract."""
     return clean_accounts(read_extract(spark, source_dir))
 
 
-def kpi_headline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_headline(accounts(spark, source_dir))
-
-
-def profile_churned_vs_retained(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.profile_churned_vs_retained(accounts(spark, source_dir))
-
-
-def churn_by_tenure_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.churn_by_tenure_band(accounts(spark, source_dir))
-
-
-def churn_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.churn_by_contract(accounts(spark, source_dir))
-
-
-def churn_by_senior(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.churn_by_senior(accounts(spark, source_dir))
-
-
-def churn_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.churn_by_payment(accounts(spark, source_dir))
-
-
-def churn_by_paperless(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.churn_by_paperless(accounts(spark, source_dir))
-
-
-def flexible_vs_committed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.flexible_vs_committed(accounts(spark, source_dir))
-
-
-def multi_segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.multi_segment_profile(accounts(spark, source_dir))
-
-
-def rollup_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rollup_profile(accounts(spark, source_dir))
-
-
-def revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_summary(accounts(spark, source_dir))
-
-
-def revenue_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_contract(accounts(spark, source_dir))
-
-
-def revenue_by_internet(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_internet(accounts(spark, source_dir))
-
-
-def clv_contract_x_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.clv_contract_x_churn(accounts(spark, source_dir))
-
-
-def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_concentration(accounts(spark, source_dir))
-
-
-def retention_roi_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.retention_roi_scenarios(accounts(spark, source_dir), read_scenarios(spark, source_dir))
-
-
-def revenue_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_matrix(accounts(spark, source_dir))
-
-
-def contract_financials(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.contract_financials(accounts(spark, source_dir))
-
-
-def contract_x_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.contract_x_tenure(accounts(spark, source_dir))
-
-
-def contract_x_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.contract_x_payment(accounts(spark, source_dir))
-
-
-def contract_conversion_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.contract_conversion_value(accounts(spark, source_dir))
-
-
-def contract_conversion_roi(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.contract_conversion_roi(accounts(spark, source_dir), read_scenarios(spark, source_dir))
-
-
-def active_m2m_risk_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.active_m2m_risk_tiers(accounts(spark, source_dir))
-
-
-def tenure_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.tenure_band_revenue(accounts(spark, source_dir))
-
-
-def early_month_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.early_month_curve(accounts(spark, source_dir))
-
-
-def lifecycle_stage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.lifecycle_stage_profile(accounts(spark, source_dir))
-
-
-def tenure_x_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.tenure_x_contract(accounts(spark, source_dir))
-
-
-def tenure_x_internet(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.tenure_x_internet(accounts(spark, source_dir))
-
-
-def survival_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.survival_threshold(accounts(spark, source_dir))
-
-
-def internet_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.internet_profile(accounts(spark, source_dir))
-
-
-def protective_addon_effect(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.protective_addon_effect(accounts(spark, source_dir))
-
-
-def streaming_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.streaming_matrix(accounts(spark, source_dir))
-
-
-def protective_count_effect(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.protective_count_effect(accounts(spark, source_dir))
-
-
-def bundle_depth_effect(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bundle_depth_effect(accounts(spark, source_dir))
-
-
-def service_risk_combos(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.service_risk_combos(accounts(spark, source_dir))
-
-
-def retention_anchor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.retention_anchor_profiles(accounts(spark, source_dir))
-
-
-def demo_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_gender(accounts(spark, source_dir))
-
-
-def demo_senior(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_senior(accounts(spark, source_dir))
-
-
-def demo_partner(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_partner(accounts(spark, source_dir))
-
-
-def demo_dependents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_dependents(accounts(spark, source_dir))
-
-
-def demo_senior_x_partner(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_senior_x_partner(accounts(spark, source_dir))
-
-
-def demo_household(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_household(accounts(spark, source_dir))
-
-
-def demo_senior_x_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_senior_x_contract(accounts(spark, source_dir))
-
-
-def demo_risk_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_risk_matrix(accounts(spark, source_dir))
-
-
-def demo_impact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demo_impact_summary(accounts(spark, source_dir))
-
-
-def value_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.value_tier_distribution(accounts(spark, source_dir), read_value_tiers(spark, source_dir))
-
-
-def hv_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hv_by_contract(accounts(spark, source_dir))
-
-
-def hv_by_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hv_by_tenure(accounts(spark, source_dir))
-
-
-def triple_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.triple_risk(accounts(spark, source_dir))
-
-
-def retention_priority_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.retention_priority_matrix(accounts(spark, source_dir), read_value_tiers(spark, source_dir))
-
-
-def account_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.account_risk_scores(accounts(spark, source_dir))
-
-
-def call_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.call_list(accounts(spark, source_dir))
-
-
-def outreach_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.outreach_summary(accounts(spark, source_dir))
-
-
-def top_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_accounts(accounts(spark, source_dir))
-
-
-def roi_by_value_tier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.roi_by_value_tier(accounts(spark, source_dir), read_value_tiers(spark, source_dir))
-
-
-def clv_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.clv_portfolio(accounts(spark, source_dir))
-
-
-def clv_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.clv_by_contract(accounts(spark, source_dir))
-
-
-def clv_destroyed_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.clv_destroyed_by_contract(accounts(spark, source_dir))
-
-
-def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cohort_revenue(accounts(spark, source_dir))
-
-
-def clv_growth_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.clv_growth_curve(accounts(spark, source_dir))
-
-
-def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cohort_matrix(accounts(spark, source_dir))
-
-
-def forward_risk_12mo(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.forward_risk_12mo(accounts(spark, source_dir))
-
-
-def clv_uplift_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.clv_uplift_scenarios(accounts(spark, source_dir))
-
-
-def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.scorecard(accounts(spark, source_dir))
+def from_raw(report: Callable[..., DataFrame], *readers: Query) -> Query:
+    """``report`` over the raw extract and the further tables that ``readers`` read."""
+
+    @wraps(report)
+    def query(spark: SparkSession, source_dir: str) -> DataFrame:
+        return report(accounts(spark, source_dir), *[read(spark, source_dir) for read in readers])
+
+    return query
+
+
+kpi_headline = from_raw(reports.kpi_headline)
+profile_churned_vs_retained = from_raw(reports.profile_churned_vs_retained)
+churn_by_tenure_band = from_raw(reports.churn_by_tenure_band)
+churn_by_contract = from_raw(reports.churn_by_contract)
+churn_by_senior = from_raw(reports.churn_by_senior)
+churn_by_payment = from_raw(reports.churn_by_payment)
+churn_by_paperless = from_raw(reports.churn_by_paperless)
+flexible_vs_committed = from_raw(reports.flexible_vs_committed)
+multi_segment_profile = from_raw(reports.multi_segment_profile)
+rollup_profile = from_raw(reports.rollup_profile)
+revenue_summary = from_raw(reports.revenue_summary)
+revenue_by_contract = from_raw(reports.revenue_by_contract)
+revenue_by_internet = from_raw(reports.revenue_by_internet)
+clv_contract_x_churn = from_raw(reports.clv_contract_x_churn)
+revenue_concentration = from_raw(reports.revenue_concentration)
+retention_roi_scenarios = from_raw(reports.retention_roi_scenarios, read_scenarios)
+revenue_matrix = from_raw(reports.revenue_matrix)
+contract_financials = from_raw(reports.contract_financials)
+contract_x_tenure = from_raw(reports.contract_x_tenure)
+contract_x_payment = from_raw(reports.contract_x_payment)
+contract_conversion_value = from_raw(reports.contract_conversion_value)
+contract_conversion_roi = from_raw(reports.contract_conversion_roi, read_scenarios)
+active_m2m_risk_tiers = from_raw(reports.active_m2m_risk_tiers)
+tenure_band_revenue = from_raw(reports.tenure_band_revenue)
+early_month_curve = from_raw(reports.early_month_curve)
+lifecycle_stage_profile = from_raw(reports.lifecycle_stage_profile)
+tenure_x_contract = from_raw(reports.tenure_x_contract)
+tenure_x_internet = from_raw(reports.tenure_x_internet)
+survival_threshold = from_raw(reports.survival_threshold)
+internet_profile = from_raw(reports.internet_profile)
+protective_addon_effect = from_raw(reports.protective_addon_effect)
+streaming_matrix = from_raw(reports.streaming_matrix)
+protective_count_effect = from_raw(reports.protective_count_effect)
+bundle_depth_effect = from_raw(reports.bundle_depth_effect)
+service_risk_combos = from_raw(reports.service_risk_combos)
+retention_anchor_profiles = from_raw(reports.retention_anchor_profiles)
+demo_gender = from_raw(reports.demo_gender)
+demo_senior = from_raw(reports.demo_senior)
+demo_partner = from_raw(reports.demo_partner)
+demo_dependents = from_raw(reports.demo_dependents)
+demo_senior_x_partner = from_raw(reports.demo_senior_x_partner)
+demo_household = from_raw(reports.demo_household)
+demo_senior_x_contract = from_raw(reports.demo_senior_x_contract)
+demo_risk_matrix = from_raw(reports.demo_risk_matrix)
+demo_impact_summary = from_raw(reports.demo_impact_summary)
+value_tier_distribution = from_raw(reports.value_tier_distribution, read_value_tiers)
+hv_by_contract = from_raw(reports.hv_by_contract)
+hv_by_tenure = from_raw(reports.hv_by_tenure)
+triple_risk = from_raw(reports.triple_risk)
+retention_priority_matrix = from_raw(reports.retention_priority_matrix, read_value_tiers)
+account_risk_scores = from_raw(reports.account_risk_scores)
+call_list = from_raw(reports.call_list)
+outreach_summary = from_raw(reports.outreach_summary)
+top_accounts = from_raw(reports.top_accounts)
+roi_by_value_tier = from_raw(reports.roi_by_value_tier, read_value_tiers)
+clv_portfolio = from_raw(reports.clv_portfolio)
+clv_by_contract = from_raw(reports.clv_by_contract)
+clv_destroyed_by_contract = from_raw(reports.clv_destroyed_by_contract)
+cohort_revenue = from_raw(reports.cohort_revenue)
+clv_growth_curve = from_raw(reports.clv_growth_curve)
+cohort_matrix = from_raw(reports.cohort_matrix)
+forward_risk_12mo = from_raw(reports.forward_risk_12mo)
+clv_uplift_scenarios = from_raw(reports.clv_uplift_scenarios)
+scorecard = from_raw(reports.scorecard)
+signup_cohort_retention = from_raw(survival.signup_cohort_retention)
+contract_survival = from_raw(survival.contract_survival)
