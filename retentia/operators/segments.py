@@ -137,22 +137,6 @@ def baseline_value_within(value_col: str, key_col: str, baseline: str, partition
     return F.max(F.when(F.col(key_col) == F.lit(baseline), F.col(value_col))).over(Window.partitionBy(*partition))
 
 
-def grouped_profile(
-    accounts: DataFrame,
-    dims: Sequence[str],
-    aggregates: Mapping[str, Column],
-    *,
-    where: Column | None = None,
-    min_size: tuple[str, int] | None = None,
-) -> DataFrame:
-    """Plain grouped aggregation for reports with their own measure set."""
-    base = accounts if where is None else accounts.filter(where)
-    out = base.groupBy(*dims).agg(*[expr.alias(name) for name, expr in aggregates.items()])
-    if min_size is not None:
-        out = out.filter(F.col(min_size[0]) >= F.lit(min_size[1]))
-    return out
-
-
 def multi_segment_profile(accounts: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Profiles for every single-factor segment in one grouping-sets job.
 
@@ -231,8 +215,3 @@ def unpivot_profile(
     long = accounts.unpivot(needed, list(columns), name_col, value_col)
     long = long.filter(F.col(value_col).isin(list(keep_values)))
     return long.groupBy(name_col, value_col).agg(*[expr.alias(name) for name, expr in aggregates.items()])
-
-
-def churn_rate(churned: str = "churned", n: str = "n") -> Column:
-    """Fraction (not percent) of churned accounts."""
-    return ratio(churned, n)

@@ -1,15 +1,15 @@
 """Parse delivered partner CSV files, stored one physical line per row.
 
-The files arrive as rows of (file_name, line_no, line, received_at), so
-parsing is a projection over lines: no file is ever read whole by one task,
-and a file's lines may be spread over any number of partitions.  Fields are
+The lines are rows of (file_name, line_no, line, received_at), from a table or
+from a folder of files, so parsing is a projection over lines: no file is ever read whole by one task, and a
+file's lines may be spread over any number of partitions.  Fields are
 cut with one built-in regular-expression extraction per line (JVM side, no
 Python), which keeps commas inside double-quoted fields together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentia.schema import RAW_COLUMNS
@@ -23,6 +23,29 @@ BYTE_ORDER_MARK = "\ufeff"
 FIELD_PATTERN = r',("[^"]*(?:"|\z)|[^,]*)'
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of delivered CSV files, ready for parsing or quarantine.
+
+    Returns file_name, line_no (from 1), line and received_at (the file's
+    modification time).  Only a line feed ends a line.  Large files are read in
+    blocks by many tasks: a line's number is its place in its block plus the
+    lines of the blocks before it.
+    """
+    text = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    blocks = text.groupBy("path", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    line_no = (F.col("before") + F.col("place") - F.col("first") + 1).cast("int")
+    return text.join(blocks, ["path", "block"]).select("file_name", line_no.alias("line_no"), "line", "received_at")
+
+
 def prepared_line() -> Column:
     """The line without one trailing carriage return and a leading byte order mark."""
     no_cr = F.regexp_replace(F.col("line"), r"\r\z", "")
