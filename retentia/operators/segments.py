@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentia.functions.measures import count_if, mean, money_sum, pct, ratio
+from retentia.functions.measures import count_if, mean, money_sum, pct
 
 STANDARD_MEASURES = [
     "n",
