@@ -11,15 +11,17 @@ the root.
 
 No task holds the model.  Documents are dealt into blocks; a block sends the
 distinct n-grams of its texts with their training counts, sorted and packed,
-to the tasks that own their key ranges.  An owner adds the counts up and
-answers each block with totals in the order of its request, so the answer
-needs no keys.  With it the block builds the part of the automaton that its
-own texts can reach and walks them from left to right.
+to the tasks that own their key ranges; a range in which it has none gets no
+message, so there are never more messages than n-grams.  An owner adds the
+counts up and answers each block with totals in the order of its request, so
+the answer needs no keys.  With it the block builds the part of the automaton
+that its own texts can reach and walks them from left to right.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +89,24 @@ def unpack_counts(data: bytes, size: int) -> np.ndarray:
     return counts
 
 
-def range_edges(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of the equal key ranges begins in sorted keys, and their end."""
-    starts = [-(-(r << 64) // ranges) for r in range(1, ranges)]
-    return np.concatenate([[0], np.searchsorted(keys, np.array(starts, np.uint64)), [len(keys)]])
+def cut_ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the equal key ranges hold any of the sorted keys, and where each begins, with the end."""
+    half = np.uint64(32)
+    parts, starts = np.unique((keys >> half) * np.uint64(ranges) >> half, return_index=True)
+    return parts.astype(np.int64), np.append(starts, len(keys))
+
+
+def training_totals(learned: DataFrame) -> tuple[int, int]:
+    """All tokens of the training texts, and the distinct ones."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, counts = np.unique(read_words(batch.column("text"))[0] | SINGLE, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "n"])
+
+    words = learned.select("text").mapInArrow(per_task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = words.agg(F.sum("n"), F.count("*")).first()
+    return found[0] or 0, found[1]
 
 
 def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> DataFrame:
@@ -107,12 +123,14 @@ def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, ranges = math.ceil(size / BLOCK_BYTES) + 1, math.ceil(size / RANGE_BYTES) + 1
-    dealt = docs.select(
+    marked = docs.select(
         "doc_id",
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
         F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
-    ).repartition("block")
+    )
+    total, kinds = training_totals(marked.filter("learned"))
+    dealt = marked.repartition("block")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         tokens, lengths = read_words(table["text"])
@@ -120,13 +138,13 @@ def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
         keys = np.concatenate(ngram_keys(tokens))
         distinct, place = np.unique(keys, return_inverse=True)
         counts = np.bincount(place[np.tile(learned, 2)], minlength=len(distinct))
-        edges = range_edges(distinct, ranges)
-        parts = [(r, slice(a, b)) for r, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
+        parts, edges = cut_ranges(distinct, ranges)
+        own = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         return pa.table({
-            "block": pa.array([key[0].as_py()] * ranges, pa.int32()),
-            "part": pa.array([r for r, _ in parts], pa.int32()),
-            "keys": pa.array([pack_keys(distinct[s]) for _, s in parts], pa.binary()),
-            "counts": pa.array([pack_counts(counts[s]) for _, s in parts], pa.binary()),
+            "block": pa.array([key[0].as_py()] * len(own), pa.int32()),
+            "part": pa.array(parts),
+            "keys": pa.array([pack_keys(distinct[s]) for s in own], pa.binary()),
+            "counts": pa.array([pack_counts(counts[s]) for s in own], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
@@ -134,26 +152,22 @@ def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
         counts = [unpack_counts(c.as_py(), len(k)) for c, k in zip(table["counts"], keys)]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
-        single = totals[(distinct & SINGLE) == 1]
         replies = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({
             "block": table["block"],
             "part": table["part"],
             "totals": pa.array([pack_counts(r) for r in replies], pa.binary()),
-            "tokens": pa.array([int(single.sum())] * len(keys), pa.int64()),
-            "words": pa.array([int((single > 0).sum())] * len(keys), pa.int64()),
         })
 
     def walk(texts: pa.Table, replies: pa.Table) -> pa.Table:
         tokens, lengths = read_words(texts["text"])
         words, pairs = ngram_keys(tokens)
         distinct, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        sizes = np.diff(range_edges(distinct, ranges))
+        sizes = np.diff(cut_ranges(distinct, ranges)[1])
         totals = np.empty(0, np.int64)
         if replies.num_rows:
             replies = replies.sort_by("part")
             totals = np.concatenate([unpack_counts(t.as_py(), n) for t, n in zip(replies["totals"], sizes)])
-        total, kinds = sum(replies["tokens"].to_pylist()), sum(replies["words"].to_pylist())
         seen, arcs = np.split(totals[place], 2)
         root = (seen + 0.5) / (total + 0.5 * (kinds + 1))
         at_end = totals[np.searchsorted(distinct, END | SINGLE)] if len(distinct) else 0
@@ -170,8 +184,8 @@ def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
             "score": pa.array(np.add.reduceat(steps, firsts)),
         })
 
-    asked = dealt.groupBy("block").applyInArrow(ask, "block int, part int, keys binary, counts binary")
-    answered = asked.groupBy("part").applyInArrow(answer, "block int, part int, totals binary, tokens long, words long")
+    asked = dealt.groupBy("block").applyInArrow(ask, "block int, part long, keys binary, counts binary")
+    answered = asked.groupBy("part").applyInArrow(answer, "block int, part long, totals binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
         walk,

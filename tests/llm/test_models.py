@@ -87,3 +87,12 @@ def test_packed_numbers_round_trip():
         assert (lm_scoring.unpack_keys(lm_scoring.pack_keys(keys)) == keys).all()
         counts = rng.geometric(0.01, size)
         assert (lm_scoring.unpack_counts(lm_scoring.pack_counts(counts), size) == counts).all()
+
+
+def test_only_ranges_with_keys_are_asked():
+    import numpy as np
+
+    keys = np.array([1, 2, 1 << 62, (1 << 64) - 1], np.uint64)
+    parts, edges = lm_scoring.cut_ranges(keys, 1 << 20)
+    assert parts.tolist() == [0, 1 << 18, (1 << 20) - 1] and edges.tolist() == [0, 2, 3, 4]
+    assert lm_scoring.cut_ranges(keys, 1)[1].tolist() == [0, 4]
