@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from retentia.llm.storage import WHITE_SPACE, stored
 
 BUCKET_BYTES = 32 << 20
+#: Over larger corpora buckets grow instead, and their owners sort on disk.
+MOST_BUCKETS = 1 << 15
 
 
 def normalised(text: str) -> Column:
@@ -91,11 +93,14 @@ def index_documents(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, address_b
     address = F.shiftleft(F.shiftrightunsigned(F.xxhash64(body), 64 - address_bits), 64 - address_bits)
     addresses = stored(docs.select(address.alias("key"), F.octet_length(body).cast("long").alias("size")), "dedup-addresses")
 
-    # Addresses too large for one bucket: at most (all text / bucket_bytes) of them.
+    total = addresses.agg(F.sum("size")).first()[0] or 0
+    bucket_bytes = max(bucket_bytes, total // MOST_BUCKETS)
+
+    # Addresses too large for one bucket: at most MOST_BUCKETS of them.
     large = addresses.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     large = large.filter((F.col("size") > bucket_bytes) & (F.col("n") > 1)).collect()
     rest = addresses.filter(~F.col("key").isin([r["key"] for r in large])) if large else addresses
-    total = rest.agg(F.sum("size")).first()[0] or 0
+    total -= sum(r["size"] for r in large)
     depth = max(1, math.ceil(math.log2(max(1, total / bucket_bytes))) + 1)
     while True:
         slot = F.shiftrightunsigned("key", 64 - depth)
