@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from retentia.llm.storage import WHITE_SPACE, stored
 
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 #: Over larger corpora buckets grow instead, and their owners sort on disk.
 MOST_BUCKETS = 1 << 15
 
