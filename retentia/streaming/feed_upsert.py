@@ -7,20 +7,21 @@ states are upserted into the table with ``foreachBatch``.
 The table is a base plus change sets, so a micro-batch costs as much as its
 own files, not as much as the table::
 
-    <table_root>/base=base/                 stored states before any feed file
+    <table_root>/base=start/                stored states before any feed file
     <table_root>/base=<batch id>/           every state up to that batch (compaction)
     <table_root>/changes/batch=<batch id>/  the latest state per account of one batch
 
-Readers take the newest complete base and every complete change set after it
+Each of these holds releases (see :mod:`retentia.sources.releases`), of which
+the newest finished one counts.  Readers take the newest complete base and every complete change set after it
 and keep the greatest state per account (the same one-pass dedupe the extract
 goes through).  Every ``compact_every`` batches the batch also writes a new
-base, which bounds how many change sets a read merges.  A folder counts only
-once Spark has written its ``_SUCCESS`` marker, so:
+base, which bounds how many change sets a read merges.  So:
 
 * a restart re-runs the last unfinished batch with exactly the same files
-  (the source's offset log in the checkpoint pins them) and overwrites that
-  batch's half-written folders: no file is lost or applied twice;
-* readers never see a half-written change set or base.
+  (the source's offset log in the checkpoint pins them) and writes that
+  batch's releases anew: no file is lost or applied twice;
+* readers never see a half-written change set or base, and nothing is ever
+  overwritten or deleted.
 
 The upsert keeps the greatest state per account under a total order, so the
 table is the same whatever the batch boundaries and compaction points.
@@ -34,60 +35,44 @@ from pyspark.sql.streaming import StreamingQuery
 from retentia.operators.merge import STORED_COLUMNS, feed_states, upsert, visible
 from retentia.schema import FEED_LINE_SCHEMA
 from retentia.sources.feed import feed_quarantine, ingest_feed_files
+from retentia.sources.releases import MARK, publish
 
-BASE_FOLDER = "base=base"
+START_FOLDER = "base=start"
 CHANGES_FOLDER = "changes"
 DEFAULT_COMPACT_EVERY = 16
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath, jvm
-
-
-def _complete_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of ``folder``'s fully written sub-folders whose names start with ``prefix``."""
-    fs, root, jvm = _fs_and_path(spark, folder)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return names
+def _releases(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
+    """The newest finished release of each ``name=<batch id>`` sub-folder; the start has id -1."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{name}=*/*/{MARK}")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    newest = {}
+    for release in sorted((status.getPath().getParent() for status in found or []), key=lambda path: path.getName()):
+        batch = release.getParent().getName().split("=", 1)[1]
+        newest[-1 if batch == "start" else int(batch)] = release.toString()
+    return newest
 
 
 def _batch_name(prefix: str, batch_id: int) -> str:
     return f"{prefix}={batch_id:012d}"
 
 
-def _folder_id(name: str) -> int:
-    """The batch id a base or change folder covers (-1 for the starting base)."""
-    value = name.split("=", 1)[1]
-    return -1 if value == "base" else int(value)
-
-
 def stored_table(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
     """Stored states (ordering keys included) as of batch ``upto`` (default: latest)."""
     root = table_root.rstrip("/")
-    bases = [n for n in _complete_children(spark, root, "base=") if upto is None or _folder_id(n) <= upto]
+    bases = {i: path for i, path in _releases(spark, root, "base").items() if upto is None or i <= upto}
     if not bases:
         raise FileNotFoundError(f"no complete base under {table_root}")
-    base = max(bases, key=_folder_id)
-    since = _folder_id(base)
-    changes = sorted(
-        n
-        for n in _complete_children(spark, f"{root}/{CHANGES_FOLDER}", "batch=")
-        if _folder_id(n) > since and (upto is None or _folder_id(n) <= upto)
-    )
-    current = spark.read.parquet(f"{root}/{base}")
+    since = max(bases)
+    changes = [
+        path
+        for i, path in sorted(_releases(spark, f"{root}/{CHANGES_FOLDER}", "batch").items())
+        if i > since and (upto is None or i <= upto)
+    ]
+    current = spark.read.parquet(bases[since])
     if not changes:
         return current.select(*STORED_COLUMNS)
-    incoming = spark.read.schema(current.schema).parquet(*[f"{root}/{CHANGES_FOLDER}/{n}" for n in changes])
-    return upsert(current, incoming)
+    return upsert(current, spark.read.schema(current.schema).parquet(*changes))
 
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -95,10 +80,16 @@ def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     return visible(stored_table(spark, table_root))
 
 
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """The malformed lines of every batch so far."""
+    return spark.read.parquet(*_releases(spark, quarantine_root.rstrip("/"), "batch").values())
+
+
 def ensure_base(spark: SparkSession, base_states: DataFrame, table_root: str) -> None:
     """Write the starting table (the stored extract states) once."""
-    if BASE_FOLDER not in _complete_children(spark, table_root.rstrip("/"), "base="):
-        base_states.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{BASE_FOLDER}")
+    root = table_root.rstrip("/")
+    if -1 not in _releases(spark, root, "base"):
+        publish(base_states.select(*STORED_COLUMNS), f"{root}/{START_FOLDER}")
 
 
 def apply_batch(
@@ -111,14 +102,13 @@ def apply_batch(
 ) -> None:
     """Quarantine a batch's bad lines, store its states, and compact when due."""
     root = table_root.rstrip("/")
-    feed_quarantine(lines).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{_batch_name('batch', batch_id)}")
+    publish(feed_quarantine(lines), f"{quarantine_root.rstrip('/')}/{_batch_name('batch', batch_id)}")
     states = feed_states(ingest_feed_files(lines)).select(*STORED_COLUMNS)
-    states.write.mode("overwrite").parquet(f"{root}/{CHANGES_FOLDER}/{_batch_name('batch', batch_id)}")
-    compacted = _batch_name("base", batch_id)
+    publish(states, f"{root}/{CHANGES_FOLDER}/{_batch_name('batch', batch_id)}")
     due = compact_every > 0 and (batch_id + 1) % compact_every == 0
     # A re-run batch whose base was already written finds it complete and keeps it.
-    if due and compacted not in _complete_children(spark, root, "base="):
-        stored_table(spark, root, upto=batch_id).write.mode("overwrite").parquet(f"{root}/{compacted}")
+    if due and batch_id not in _releases(spark, root, "base"):
+        publish(stored_table(spark, root, upto=batch_id), f"{root}/{_batch_name('base', batch_id)}")
 
 
 def start_feed_upsert(

@@ -13,7 +13,7 @@ from retentia.operators.clean import clean_accounts
 from retentia.operators.merge import extract_states, feed_states, upsert, visible
 from retentia.schema import FEED_LINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from retentia.sources.feed import HEADER_LINE, feed_quarantine, ingest_feed_files
-from retentia.streaming.feed_upsert import read_table, start_feed_upsert
+from retentia.streaming.feed_upsert import apply_batch, read_quarantine, read_table, start_feed_upsert
 
 T0 = dt.datetime(2024, 5, 1, 8, 0, 0)
 
@@ -129,16 +129,20 @@ def test_stream_upsert_equals_batch_merge_and_survives_restart(spark, scratch, c
     streamed = read_table(spark, args["table_root"])
     batch = visible(upsert(extract_states(extract), feed_states(ingest_feed_files(spark.createDataFrame(all_rows, FEED_LINE_SCHEMA)))))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
-    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine", "*")).collect()
+    quarantined = read_quarantine(spark, args["quarantine_root"]).collect()
     assert [(r["file_name"], r["field_count"]) for r in quarantined] == [("accounts_1.csv", 2)]
     # Each batch stored only its own accounts; compaction wrote a base every compact_every batches.
     changes = {
-        name: spark.read.parquet(os.path.join(args["table_root"], "changes", name)).count()
+        name: spark.read.parquet(os.path.join(args["table_root"], "changes", name, "*")).count()
         for name in sorted(os.listdir(os.path.join(args["table_root"], "changes")))
     }
     assert list(changes.values()) == [1, 1, 2]
-    bases = sorted(n for n in os.listdir(args["table_root"]) if n.startswith("base=") and n != "base=base")
+    bases = sorted(n for n in os.listdir(args["table_root"]) if n.startswith("base=") and n != "base=start")
     assert bases == [f"base={i:012d}" for i in range(3) if compact_every and (i + 1) % compact_every == 0]
+    # A batch that is run again after a stop changes nothing that readers see.
+    apply_batch(spark, spark.createDataFrame(line_rows(*files[0], 0), FEED_LINE_SCHEMA), 0, args["table_root"], args["quarantine_root"], compact_every)
+    assert sorted(map(tuple, read_table(spark, args["table_root"]).collect())) == sorted(map(tuple, batch.collect()))
+    assert read_quarantine(spark, args["quarantine_root"]).count() == 1
 
 
 def test_one_pass_merge_equals_incremental_upsert(spark):
