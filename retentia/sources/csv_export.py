@@ -31,8 +31,8 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder, replacing earlier output."""
-    as_text(df).write.mode("overwrite").option("header", True).csv(path)
+    """Write a new headered CSV folder."""
+    as_text(df).write.option("header", True).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
