@@ -3,10 +3,8 @@
 Checks are expressed as aggregates so a whole report is one or two passes
 over the data, never a loop of count() actions on the driver:
 
-* the raw report first counts each distinct whole row (a grouped aggregate
-  that combines exact copies map-side), then derives every per-column check
-  from that frame weighted by the copy count, so copies are counted exactly
-  and the data is read once;
+* the raw report counts every per-column problem straight from the scan; only
+  a digest of each row is shuffled, to find exact copies;
 * the clean report is one global aggregate.
 
 Results come back in long form, one row per (check, column).
@@ -41,35 +39,31 @@ def raw_quality_report(extract: DataFrame) -> DataFrame:
     column (exact spelling) and not_numeric per numeric text column.
     """
     cols = RAW_COLUMNS + ["extracted_at", "loaded_at"]
-    distinct_rows = extract.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    w = F.col("_copies")
-
-    def weighted(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0))
-
+    # Nulls are left out of the text, so they differ from empty cells.
+    whole = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c not in RAW_COLUMNS else F.col(c) for c in cols]))
+    distinct_rows = extract.select(F.unhex(F.sha2(whole, 256)).alias("row")).agg(F.count_distinct("row").alias("n"))
     aggs = [
-        F.coalesce(F.sum(w), F.lit(0)).alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count("*").alias("row_count"),
         F.count_distinct(strip(KEY)).alias("distinct_keys"),
     ]
     entries = [("row_count", "*", "row_count"), ("distinct_keys", KEY, "distinct_keys"), ("duplicate_keys", KEY, "duplicate_keys"), ("exact_copies", "*", "exact_copies")]
     for i, c in enumerate(RAW_COLUMNS):
-        aggs.append(weighted(F.col(c).isNull()).alias(f"null_{i}"))
-        aggs.append(weighted(is_blank(c)).alias(f"blank_{i}"))
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{i}"))
+        aggs.append(F.count_if(is_blank(c)).alias(f"blank_{i}"))
         entries.append(("null_cells", c, f"null_{i}"))
         entries.append(("blank_cells", c, f"blank_{i}"))
     for i, c in enumerate(LABEL_COLUMNS):
         bad = F.col(c).isNotNull() & ~is_blank(c) & ~F.col(c).isin(RAW_DOMAINS[c])
-        aggs.append(weighted(bad).alias(f"domain_{i}"))
+        aggs.append(F.count_if(bad).alias(f"domain_{i}"))
         entries.append(("out_of_domain", c, f"domain_{i}"))
     for i, c in enumerate(NUMERIC_TEXT_COLUMNS):
         bad = F.col(c).isNotNull() & ~is_blank(c) & ~is_plain_number(c)
-        aggs.append(weighted(bad).alias(f"numeric_{i}"))
+        aggs.append(F.count_if(bad).alias(f"numeric_{i}"))
         entries.append(("not_numeric", c, f"numeric_{i}"))
-    wide = distinct_rows.agg(*aggs).select(
+    wide = extract.agg(*aggs).select(
         "*",
         (F.col("row_count") - F.col("distinct_keys")).alias("duplicate_keys"),
-        (F.col("row_count") - F.col("distinct_rows")).alias("exact_copies"),
+        (F.col("row_count") - distinct_rows.scalar()).alias("exact_copies"),
     )
     return _stack(wide, entries)
 
