@@ -148,6 +148,22 @@ def train_models(accounts: DataFrame, partitions: int | None = None) -> dict[str
         train.unpersist()
 
 
+def train_early_warning(examples: DataFrame) -> PipelineModel:
+    """A logistic model of what becomes of active accounts, fitted on the train side of the split."""
+    train = examples.filter(~is_test_account()).withColumn("label", F.col("label").cast("double")).persist()
+    try:
+        return model_pipeline("logistic").fit(train)
+    finally:
+        train.unpersist()
+
+
+def early_warnings(warning: PipelineModel, examples: DataFrame) -> DataFrame:
+    """(customerID, known_at, label, churn_probability) for every test account."""
+    scored = warning.transform(examples.filter(is_test_account()))
+    risk = vector_to_array(F.col("probability"))[1]
+    return scored.select(KEY, F.col("extracted_at").alias("known_at"), "label", risk.alias("churn_probability"))
+
+
 def save_models(models: dict[str, PipelineModel], folder: str) -> None:
     """Save each fitted pipeline (encoding included) to a new folder."""
     for name, model in models.items():

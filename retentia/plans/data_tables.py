@@ -195,11 +195,12 @@ def apply_feed_files(spark: SparkSession, table_path: str, feed_lines: DataFrame
 def export_clean_csv(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the clean accounts as a headered CSV folder and read it back as text.
 
-    Without ``output_path`` the folder is a fresh one under the session's
-    checkpoint location.
+    Each export is a release of its own under ``output_path``, or else under the
+    session's checkpoint location.
     """
-    path = output_path or shared_scratch(spark, "clean-accounts-csv")
+    path = releases.new_release(output_path or shared_scratch(spark, "clean-accounts-csv"))
     csv_export.write_csv(clean_accounts(spark, source_dir), path)
+    releases.mark_release(spark, path)
     return csv_export.read_csv_text(spark, path, CLEAN_COLUMNS)
 
 
@@ -246,6 +247,19 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.feature_importance(spark, trained_models(spark, source_dir)["forest"])
 
 
+def early_churn_warning(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Churn predicted for held-out accounts from their state before the last one.
+
+    Also saves the model and publishes the risk of every account active now to
+    ``output_path``, or else under the session's checkpoint location.
+    """
+    examples = history.states_before_last(read_extract(spark, source_dir))
+    warning = model.train_early_warning(examples)
+    warning.write().save(shared_scratch(spark, "early-warning-model"))
+    releases.publish(model.score_active(warning, clean_accounts(spark, source_dir)), output_path or shared_scratch(spark, "early-warnings"))
+    return model.early_warnings(warning, examples)
+
+
 def score_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active accounts ranked by the forest's churn probability (1 = likeliest leaver)."""
     scored = model.score_active(trained_models(spark, source_dir)["forest"], clean_accounts(spark, source_dir))

@@ -75,3 +75,13 @@ def test_column_profile_types(spark, small_dir):
     rows = {r["column"]: r for r in data_tables.column_profile(spark, small_dir).collect()}
     assert rows["tenure"]["type"] == "int" and rows["MonthlyCharges"]["type"] == "decimal(10,2)"
     assert rows["customerID"]["position"] == 1 and rows["extracted_at"]["type"] == "timestamp"
+
+
+def test_quartiles_and_moments_match_numpy(accounts):
+    rows = {r["column"]: r for r in eda.describe_numeric(accounts).collect()}
+    for column in ("tenure", "MonthlyCharges", "TotalCharges"):
+        values = np.array([float(r[0]) for r in accounts.select(column).dropna().collect()])
+        expected = [len(values), values.mean(), values.std(ddof=1), values.min(), *np.quantile(values, [0.25, 0.5, 0.75]), values.max()]
+        assert list(rows[column])[1:] == pytest.approx(expected)
+    empty = eda.describe_numeric(accounts.limit(0)).collect()
+    assert len(empty) == 5 and all(r["count"] == 0 and r["p50"] is None for r in empty)

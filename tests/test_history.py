@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from retentia.operators.history import account_history, revenue_movement
+from retentia.operators.history import account_history, revenue_movement, states_before_last
 from retentia.plans import data_tables
 from retentia.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from retentia.sources.releases import read_release
@@ -86,3 +86,16 @@ def test_a_failed_check_keeps_the_earlier_release(spark, scratch):
     assert read_release(spark, table).inputFiles() == first
     data_tables.write_clean_accounts(spark, source, table, churned_customers=1)
     assert read_release(spark, table).inputFiles() != first and read_release(spark, table).count() == 2
+
+
+def test_state_before_the_last_one(spark):
+    extract = exports(
+        spark,
+        ("a", "2024-01-01", "1", "No"), ("a", "2024-02-01", "2", "No"), ("a", "2024-03-01", "3", "Yes"), ("a", "2024-03-01", "4", "Yes"),
+        ("b", "2024-01-01", "1", "No"),  # one state only
+        ("c", "2024-01-01", "1", "Yes"), ("c", "2024-02-01", "1", "No"),  # had left before
+        ("d", "2024-01-01", "5", "No"), ("d", "2024-02-01", "6", "?"),  # unknown end
+        ("e", "2024-01-01", None, "No"), ("e", "2024-02-01", "1", "No"),
+    )
+    found = {r["customerID"]: (r["label"], r["MonthlyCharges"], str(r["extracted_at"])[:10]) for r in states_before_last(extract).collect()}
+    assert found == {"a": (1, Decimal("2.00"), "2024-02-01"), "e": (0, None, "2024-01-01")}

@@ -79,3 +79,21 @@ def test_importance_and_scores(spark, small_dir):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     probs = [r["churn_probability"] for r in rows]
     assert probs == sorted(probs, reverse=True)
+
+
+def test_early_warnings_rank_as_well_as_contract_churn_rates(spark, medium_dir):
+    from retentia.operators.history import states_before_last
+    from retentia.sources.tables import read_extract
+
+    found = data_tables.early_churn_warning(spark, medium_dir)
+    examples = states_before_last(read_extract(spark, medium_dir)).cache()
+    rates = examples.filter(~model.is_test_account()).groupBy("Contract").agg(F.avg("label").alias("rate"))
+    rows = found.join(examples.select("customerID", "Contract"), "customerID").join(rates, "Contract", "left").fillna(0, ["rate"]).collect()
+    assert len(rows) == found.count() == examples.filter(model.is_test_account()).count() > 0
+
+    def quality(name):
+        left, kept = ([r[name] for r in rows if r["label"] == label] for label in (1, 0))
+        return sum((a > b) + (a == b) / 2 for a in left for b in kept) / max(1, len(left) * len(kept))
+
+    assert all(0 <= r["churn_probability"] <= 1 for r in rows)
+    assert quality("churn_probability") >= quality("rate") - 0.05
