@@ -3,9 +3,9 @@
 Texts are addressed by a 64-bit hash of their normalised form.  The index is a
 directory over the leading bits of the address: a bucket that would hold more
 text than one task should read is split, and the directory doubles whenever
-its depth no longer tells two halves apart.  A single address that is too
-large by itself (thousands of copies of one text) cannot be split by bits and
-gets several overflow pages instead.  Each owner task reads one bucket or page
+its depth no longer tells two halves apart.  An address that is large by itself
+(a very long text, or thousands of copies of one) cannot be split by bits and
+gets pages of its own instead, as many as its rows and size call for.  Each owner task reads one bucket or page
 in address order, chains the texts that share an address and compares their
 bytes.  Only the narrow index entries it writes are used afterwards.
 """
@@ -25,6 +25,8 @@ from retentia.llm.storage import WHITE_SPACE, stored
 BUCKET_BYTES = 8 << 20
 #: Over larger corpora buckets grow instead, and their owners sort on disk.
 MOST_BUCKETS = 1 << 15
+#: How often the directory may double beyond two slots for each bucket.
+MOST_DOUBLINGS = 3
 
 
 def normalised(text: str) -> Column:
@@ -96,16 +98,20 @@ def index_documents(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, address_b
     total = addresses.agg(F.sum("size")).first()[0] or 0
     bucket_bytes = max(bucket_bytes, total // MOST_BUCKETS)
 
-    # Addresses too large for one bucket: at most MOST_BUCKETS of them.
+    # Addresses over half a bucket: at most twice MOST_BUCKETS of them.
     large = addresses.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    large = large.filter((F.col("size") > bucket_bytes) & (F.col("n") > 1)).collect()
-    rest = addresses.filter(~F.col("key").isin([r["key"] for r in large])) if large else addresses
+    large = large.filter(F.col("size") > bucket_bytes / 2).collect()
+    rest = addresses
+    if large:
+        rest = addresses.join(F.broadcast(spark.createDataFrame([(r["key"],) for r in large], "key long")), "key", "left_anti")
     total -= sum(r["size"] for r in large)
+    # The others are small, so with a few slots for each bucket none holds much more than a bucket.
     depth = max(1, math.ceil(math.log2(max(1, total / bucket_bytes))) + 1)
+    deepest = min(address_bits, depth + MOST_DOUBLINGS)
     while True:
         slot = F.shiftrightunsigned("key", 64 - depth)
         sizes = {r["slot"]: r["size"] for r in rest.groupBy(slot.alias("slot")).agg(F.sum("size").alias("size")).collect()}
-        if depth >= min(address_bits, 24) or max(sizes.values(), default=0) <= bucket_bytes:
+        if depth >= deepest or max(sizes.values(), default=0) <= bucket_bytes:
             break
         depth += 1  # the directory doubles
     slots = build_directory(sizes, depth, bucket_bytes)
@@ -121,7 +127,7 @@ def index_documents(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, address_b
     if large:
         pages = []
         for r in large:
-            count = math.ceil(r["size"] / bucket_bytes)
+            count = min(r["n"], math.ceil(r["size"] / bucket_bytes))
             pages.append((r["key"], owners, count))
             owners += count
         rows = rows.join(F.broadcast(spark.createDataFrame(pages, "key long, first_page int, pages int")), "key", "left")

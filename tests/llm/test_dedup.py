@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from retentia.llm import simhash_dedup
+from retentia.llm import exact_dedup, simhash_dedup
 from retentia.llm.components import connected_components
 from retentia.llm.exact_dedup import build_directory, drop_exact_duplicates, exact_duplicates
 from retentia.llm.simhash_dedup import drop_near_duplicates, simhash_groups
@@ -57,6 +57,17 @@ def test_directory_splits_only_full_buckets():
     assert slots == [0, 1, 2, 2, 3, 3, 3, 3]
 
 
+def test_long_texts_leave_the_directory_small(spark, monkeypatch):
+    depths = []
+    monkeypatch.setattr(exact_dedup, "build_directory", lambda sizes, depth, capacity: depths.append(depth) or build_directory(sizes, depth, capacity))
+    texts = [(i, f"short text {i % 90}") for i in range(100)]
+    texts += [(200, "long" * 5000), (201, "long " * 5000), (202, "other" * 9000)]  # each over a bucket
+    texts += [(300 + i, f"copy{i % 5}" * 100) for i in range(75)]  # groups of copies just under one
+    found = exact_duplicates(frame(spark, texts).repartition(3), bucket_bytes=8000).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == expected_copies(texts) and len(found) == len(texts)
+    assert depths == [1]
+
+
 def slow_simhash(text):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
