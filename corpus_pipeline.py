@@ -6,6 +6,8 @@ for the last, which returns the pieces of packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,24 @@ from retentia.llm.storage import stored
 MIX_SHARE = 0.8
 
 
+def choose_rows(docs: DataFrame, needed: set[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` returns, with the columns of ``docs``.
+
+    Columns that aren't ``needed`` get other names meanwhile, so that those
+    which ``choose`` adds can't replace them.
+    """
+    names = [c if c.lower() in needed else f"input_{i}" for i, c in enumerate(docs.columns)]
+    return choose(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def detect_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop texts in no language and put the detected language in ``lang``."""
-    found = identify_languages(docs, F.lit(True)).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+
+    def choose(given: DataFrame) -> DataFrame:
+        found = identify_languages(given, F.lit(True)).filter(F.col("lang_pred") != UNDETERMINED)
+        return found.withColumn("lang", F.col("lang_pred"))
+
+    return choose_rows(docs, {"doc_id", "text", "lang"}, choose)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -40,7 +56,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def balance_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Trim languages and sources that outweigh the others; no document is repeated."""
     levels = [text_length_class(), F.col("lang"), F.col("source")]
-    return mix_sources(docs, levels, total_share=MIX_SHARE, max_epochs=1).filter("copies > 0").select(*docs.columns)
+
+    def choose(given: DataFrame) -> DataFrame:
+        return mix_sources(given, levels, total_share=MIX_SHARE, max_epochs=1).filter("copies > 0")
+
+    return choose_rows(docs, {"doc_id", "text", "lang", "source"}, choose)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

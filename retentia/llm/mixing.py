@@ -105,9 +105,10 @@ def mix_sources(
     running = F.sum("mix_tokens").over(Window.partitionBy(*names).orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     within = within.withColumn("taken", F.col("before") + running - F.col("mix_tokens")).filter("taken < rest")
     cuts = within.groupBy(*names).agg(F.max(F.struct("order", "doc_id")).alias("cut"))
-    plan = stored(budgets.join(cuts, names, "left"), "mix-plan")
-
-    read = placed.join(plan, names, "left")
-    partly = F.struct(order(F.col("epochs")).alias("order"), F.col("doc_id")) <= F.col("cut")
-    copies = F.coalesce("epochs", F.lit(0)) + F.coalesce(partly.cast("int"), F.lit(0))
-    return read.withColumn("copies", copies.cast("long")).drop("epochs", "rest", "cut")
+    # The plan travels in the result's own column, so it meets no column of the input.
+    plan = budgets.join(cuts, names, "left").select(*names, F.struct("epochs", "cut").alias("copies"))
+    read = placed.drop("copies").join(stored(plan, "mix-plan"), names, "left")
+    epochs = F.col("copies.epochs")
+    partly = F.struct(order(epochs).alias("order"), F.col("doc_id")) <= F.col("copies.cut")
+    copies = F.coalesce(epochs, F.lit(0)) + F.coalesce(partly.cast("int"), F.lit(0))
+    return read.withColumn("copies", copies.cast("long"))

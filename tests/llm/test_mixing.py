@@ -47,6 +47,13 @@ def test_weights_epochs_and_seed(spark):
     assert chosen(0) == chosen(0) != chosen(1)
 
 
+def test_input_columns_stay_as_they_are(spark):
+    docs = corpus(spark, {("web", "en", "a"): 20}).withColumns({"epochs": F.lit("e"), "cut": F.col("doc_id")})
+    rows = mix_sources(docs, LEVELS, total_share=0.5, max_epochs=1).collect()
+    assert sum(r["copies"] for r in rows) == 10
+    assert all((r["epochs"], r["rest"], r["cut"]) == ("e", 1, r["doc_id"]) for r in rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, None, None, None), (2, "", "web", None, "a", None, None), (3, "x " * 100_000, "web", "en", None, None, None), (4, "a b", "web", "en", "a", None, None)]
     df = spark.createDataFrame(rows, SCHEMA)
