@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentia.llm.repeats import row_key, rows_that_stay
 from retentia.llm.storage import WHITE_SPACE, stored
 
 BUCKET_BYTES = 8 << 20
@@ -146,8 +147,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, address_
     when they are identical after deleting ASCII white space; null equals
     empty.  Of equal texts the longest original stays, then the smallest
     doc_id.  Returns one row per input row: doc_id, keep_id, group_size, kept,
-    text_sha256.  Rows that repeat a doc_id share its decision.  An empty table
-    gives an empty result.
+    text_sha256.  Rows that repeat both a doc_id and its text share one
+    decision.  An empty table gives an empty result.
     """
     entries = index_documents(docs, bucket_bytes, address_bits)
     groups = entries.groupBy("text_sha256").agg(
@@ -167,6 +168,6 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, address_
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` does not keep."""
-    dropped = exact_duplicates(docs, **options).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, also where rows repeat a doc_id."""
+    found = exact_duplicates(docs.select(row_key().alias("doc_id"), "text"), **options).filter("group_size > 1")
+    return rows_that_stay(docs, found.select(F.col("doc_id").alias("key"), F.col("kept").alias("stays")))

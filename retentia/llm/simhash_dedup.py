@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.llm.components import connected_components
+from retentia.llm.repeats import row_key, rows_that_stay
 from retentia.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -175,7 +176,6 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each near-duplicate group."""
-    groups = simhash_groups(docs, **options)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row, of the smallest doc_id, of each near-duplicate group."""
+    groups = simhash_groups(docs.select(row_key().alias("doc_id"), "text"), **options)
+    return rows_that_stay(docs, groups.select(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("stays")))

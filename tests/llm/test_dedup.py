@@ -52,6 +52,14 @@ def test_exact_filter_keeps_columns_and_empty_table(spark):
     assert exact_duplicates(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_filters_decide_for_each_row(spark, drop):
+    copy, other, third = "one text in two places", "quite another text that stands alone", "the third text is here twice"
+    texts = [(1, copy), (2, copy), (2, other), (3, third), (3, third), (4, None), (4, None)]
+    kept = drop(frame(spark, texts).repartition(3)).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == [(1, copy), (2, other), (3, third), (4, "")]
+
+
 def test_directory_splits_only_full_buckets():
     slots = build_directory({0: 5, 1: 5, 2: 1, 3: 1, 7: 2}, depth=3, capacity=6)
     assert slots == [0, 1, 2, 2, 3, 3, 3, 3]
