@@ -42,21 +42,28 @@ def share_budget(nodes: DataFrame, parent: list[str]) -> DataFrame:
     return nodes.withColumn("budget", budget).drop("ratio", "level", "common")
 
 
+def node_weight(levels: list[str], weights: Mapping[tuple, float]) -> Column:
+    """Weight of the node that ``levels`` lead to."""
+    weight = F.lit(1.0)
+    for path, value in weights.items():
+        if len(path) == len(levels):
+            here = F.lit(True)
+            for level, name in zip(levels, path):
+                here = here & (F.col(level) == name)
+            weight = F.when(here, F.lit(float(value))).otherwise(weight)
+    return weight
+
+
 def leaf_budgets(leaves: DataFrame, depth: int, weights: Mapping[tuple, float], total_share: float, max_epochs: int) -> DataFrame:
     """Budget of each leaf; ``leaves`` has level_0, level_1 ... and tokens."""
     levels = [f"level_{i}" for i in range(depth)]
     budgets = leaves.agg((F.sum("tokens") * total_share).cast("double").alias("parent_budget"), F.lit(0).alias("root"))
+    for i in range(depth):  # what is left out supplies nothing to the nodes above it
+        leaves = leaves.filter(node_weight(levels[: i + 1], weights) > 0)
     for i in range(depth):
         parent = ["root", *levels[:i]]
         nodes = leaves.groupBy(F.lit(0).alias("root"), *levels[: i + 1]).agg((F.sum("tokens") * max_epochs).cast("double").alias("supply"))
-        weight = F.lit(1.0)
-        for path, value in weights.items():
-            if len(path) == i + 1:
-                here = F.lit(True)
-                for level, name in zip(levels, path):
-                    here = here & (F.col(level) == name)
-                weight = F.when(here, F.lit(float(value))).otherwise(weight)
-        nodes = nodes.withColumn("weight", weight).withColumn("name", F.col(levels[i])).filter("weight > 0 and supply > 0")
+        nodes = nodes.withColumn("weight", node_weight(levels[: i + 1], weights)).withColumn("name", F.col(levels[i])).filter("supply > 0")
         shared = share_budget(nodes.join(budgets, parent), parent)
         budgets = shared.select("root", *levels[: i + 1], F.col("budget").alias("parent_budget"))
     return budgets.select(*levels, F.col("parent_budget").alias("budget"))

@@ -37,6 +37,12 @@ def test_shortage_of_a_whole_branch_goes_up(spark):
     assert read == {("web", "en", "a"): 400, ("web", "de", "b"): 600, ("books", "en", "c"): 3000}
 
 
+def test_excluded_documents_supply_nothing(spark):
+    sizes = {("web", "en", "a"): 10, ("web", "en", "b"): 490, ("books", "en", "c"): 500}
+    read = tokens_read(mix_sources(corpus(spark, sizes), LEVELS, {("web", "en", "b"): 0.0}, total_share=0.4, max_epochs=1))
+    assert read == {("web", "en", "a"): 100, ("web", "en", "b"): 0, ("books", "en", "c"): 3900}
+
+
 def test_weights_epochs_and_seed(spark):
     sizes = {("web", "en", "a"): 100, ("web", "en", "b"): 100, ("web", "fr", "c"): 100}
     weights = {("web", "en"): 3.0, ("web", "fr"): 1.0, ("web", "en", "b"): 0.0}
