@@ -17,9 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentia.llm.storage import stored
+
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SAMPLE_URLS = 20_000
+#: A labelled URL's suffix is judged by the labels of the other folds.
+FOLDS = 5
 FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "suffix_known", "suffix_blocked"]
 
 
@@ -76,13 +80,41 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def suffix_labels(labelled: DataFrame) -> DataFrame:
+    """Labelled and blocked URLs of each suffix, in all and by fold."""
+    is_blocked = F.col("label") == BLOCK
+    return labelled.groupBy("suffix").agg(
+        F.count("*").alias("n"),
+        F.count_if(is_blocked).alias("n_blocked"),
+        F.array(*[F.count_if(F.col("fold") == i) for i in range(FOLDS)]).alias("by_fold"),
+        F.array(*[F.count_if((F.col("fold") == i) & is_blocked) for i in range(FOLDS)]).alias("blocked_by_fold"),
+    )
+
+
+def with_suffix_labels(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``urls`` with how often their suffix was labelled and its blocked share, without the URL's own fold if it has one.
+
+    Leaving out only the URL's own label would give that label away.
+    """
+
+    def others(total: str, by_fold: str) -> Column:
+        own = F.coalesce(F.get(F.col(by_fold), F.col("fold")), F.lit(0))
+        return F.coalesce(F.col(total), F.lit(0)) - own
+
+    return urls.join(suffixes, "suffix", "left").withColumns({
+        "suffix_known": F.log1p(F.coalesce("n", F.lit(0))),
+        "suffix_blocked": (others("n_blocked", "blocked_by_fold") + 1) / (others("n", "by_fold") + 2),
+    })
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], label: Column | None = None, sample_urls: int = SAMPLE_URLS, seed: int = 11) -> DataFrame:
     """host, path, rule and verdict for every page_id.
 
     Needs ``page_id`` and ``url``; other columns are ignored unless ``label``
     uses them.  ``label`` gives allow, block or null for a URL and defaults to
     the verdict of its rule.  The trees learn from about ``sample_urls``
-    labelled rows, chosen by a hash of page_id.  The longest rule that fits
+    labelled rows, chosen by a hash of page_id; what is known of a suffix comes
+    from all labelled rows.  The longest rule that fits
     decides; else the trees do.  If the labels are all the same, so is the
     trees' verdict; without any it is allow.  A null url, or one without
     ``://``, has an empty host and path and is judged like any other.  Rows
@@ -92,7 +124,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], label: Column | None = N
     parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), *([label.alias("label")] if label is not None else []))
     name, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = parts.withColumns({"rule": name, "ruled": verdict})
-    labelled = judged.withColumn("label", F.col("label" if label is not None else "ruled")).filter(F.col("label").isin(ALLOW, BLOCK))
+    judged = judged.withColumn("label", F.col("label" if label is not None else "ruled"))
+    fold = F.pmod(F.xxhash64("page_id", F.lit(seed + 1)), F.lit(FOLDS)).cast("int")
+    judged = judged.withColumn("fold", F.when(F.col("label").isin(ALLOW, BLOCK), fold))
+    labelled = judged.filter(F.col("label").isin(ALLOW, BLOCK))
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit(next(iter(counts), ALLOW))).alias("verdict"))
@@ -101,17 +136,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], label: Column | None = N
     draw = F.pmod(F.xxhash64("page_id", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     blocked = (F.col("label") == BLOCK).cast("double")
     sample = lexical_features(labelled.filter(draw < share)).withColumn("blocked", blocked).limit(2 * sample_urls)
-    # As many rows as the sample at most, so this side of the joins is small whatever the input.
-    suffixes = F.broadcast(sample.groupBy("suffix").agg(
-        F.log1p(F.count("*")).alias("suffix_known"), ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")
-    ))
-    missing = {"suffix_known": 0.0, "suffix_blocked": 0.5}
+    suffixes = stored(suffix_labels(lexical_features(labelled)), "url-suffixes")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    known = assembler.transform(sample.join(suffixes, "suffix", "left").fillna(missing)).select("features", "blocked").coalesce(2).persist()
+    known = assembler.transform(with_suffix_labels(sample, suffixes)).select("features", "blocked").coalesce(2).persist()
     trees = GBTClassifier(labelCol="blocked", maxIter=15, maxDepth=4, seed=seed, cacheNodeIds=False).fit(known)
     known.unpersist()
 
-    rows = lexical_features(judged).join(suffixes, "suffix", "left").fillna(missing)
+    rows = with_suffix_labels(lexical_features(judged), suffixes)
     scored = trees.transform(assembler.transform(rows)).withColumn("block_score", vector_to_array("probability")[1])
     return scored.select(
         "page_id", "host", "path", "rule",

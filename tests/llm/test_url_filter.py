@@ -42,6 +42,13 @@ def test_trees_learn_from_labels(spark):
     assert sum(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in found) > 190
 
 
+def test_suffixes_outside_the_sample_are_known(spark):
+    rows = [(i, f"http://site.s{100 + i % 200}/page", None, None) for i in range(3000)]
+    wanted = F.when(F.col("page_id") % 200 % 3 == 0, F.lit("block")).otherwise(F.lit("allow"))
+    found = judge_urls(spark.createDataFrame(rows, SCHEMA), [], F.when(F.col("page_id") < 2000, wanted), sample_urls=200).filter("page_id >= 2000")
+    assert found.filter(F.col("verdict") == wanted).count() == 1000
+
+
 def test_one_label_none_or_no_rows(spark):
     df = spark.createDataFrame([(1, "http://x.org/", None, None), (1, "http://x.org/", None, None)], SCHEMA)
     assert [r["verdict"] for r in judge_urls(df, URL_RULES).collect()] == ["allow", "allow"]
