@@ -14,6 +14,8 @@ one group, so memory depends on neither number.
 from __future__ import annotations
 
 import math
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,8 @@ def select_top(scores: np.ndarray, k: int) -> np.ndarray:
 def search_block(queries: tuple[np.ndarray, list], rows: tuple[np.ndarray, list], k: int) -> tuple[list, list, list]:
     """(query id, row id, score) of each query's k best rows of one block, itself left out.
 
-    Both sides are (ids, vectors of whole numbers); row ids ascend.
+    Both sides are (ids, vectors of whole numbers); ids ascend.  Where an id
+    is repeated, its best score counts.
     """
     ids, vectors = rows
     terms = np.concatenate([np.arange(len(v)) for v in vectors])
@@ -50,17 +53,22 @@ def search_block(queries: tuple[np.ndarray, list], rows: tuple[np.ndarray, list]
     order = np.flatnonzero(there)[np.argsort(terms[there], kind="stable")]
     bounds = np.searchsorted(terms[order], np.arange(terms.max(initial=-1) + 2))
     postings = [(owners[order[a:b]], weights[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+    distinct, firsts = np.unique(ids, return_index=True)
     found: tuple[list, list, list] = ([], [], [])
-    for query, vector in zip(*queries):
-        scores = np.zeros(len(ids), np.int64)
-        for term in np.flatnonzero(vector[: len(postings)]):
-            at, weight = postings[term]
-            scores[at] += vector[term] * weight  # a term has one posting for each row at most
-        others = np.flatnonzero(ids != query)
-        best = others[select_top(scores[others], k)]
+    for query, same in groupby(zip(*queries), key=itemgetter(0)):
+        highest = None
+        for _, vector in same:
+            scores = np.zeros(len(ids), np.int64)
+            for term in np.flatnonzero(vector[: len(postings)]):
+                at, weight = postings[term]
+                scores[at] += vector[term] * weight  # a term has one posting for each row at most
+            scores = np.maximum.reduceat(scores, firsts)
+            highest = scores if highest is None else np.maximum(highest, scores)
+        others = np.flatnonzero(distinct != query)
+        best = others[select_top(highest[others], k)]
         found[0].extend([query] * len(best))
-        found[1].extend(ids[best])
-        found[2].extend(scores[best])
+        found[1].extend(distinct[best])
+        found[2].extend(highest[best])
     return found
 
 
@@ -72,7 +80,8 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int
     candidates all rows with another vec_id.  A component x counts as
     floor(scale * x).  Vectors that are null or hold a null or non-finite
     component take no part; of two vectors of different length the shorter
-    counts as padded with zeros.  Ties go to the smaller vec_id.  Returns
+    counts as padded with zeros.  Rows that repeat a vec_id count as one, with
+    the best score of any of them.  Ties go to the smaller vec_id.  Returns
     query_id, rank (from 1), vec_id, score.  An empty table gives an empty
     result.
     """
@@ -95,7 +104,7 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int
 
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
         sides = []
-        for table in (asked, given.sort_by("vec_id")):
+        for table in (asked.sort_by("vec_id"), given.sort_by("vec_id")):
             sides.append((table["vec_id"].to_numpy(), [np.array(v.values, np.int64) for v in table["terms"]]))
         found = search_block(*sides, k) if asked.num_rows and given.num_rows else ([], [], [])
         return pa.table([pa.array(c, pa.int64()) for c in found], names=["query_id", "vec_id", "score"])

@@ -32,6 +32,12 @@ def test_matches_brute_force_across_blocks(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, 4)
 
 
+def test_repeated_ids_count_once(spark):
+    rows = [(0, [1.0, 0.0], None), (0, [0.0, 1.0], None), (1, [5.0, 0.0], None), (1, [4.0, 9.0], None), (2, [3.0, 0.0], None), (3, [0.0, 2.0], None), (4, [1.0, 1.0], None)]
+    found = top_k_search(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, k=3).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"] >> 16) for r in found) == [(1, 1, 9), (2, 2, 3), (3, 3, 2)]
+
+
 def test_few_or_no_rows(spark):
     one = spark.createDataFrame([(0, [1.0], None)], SCHEMA)
     assert top_k_search(one, F.col("vec_id") % 5 == 0).count() == 0
