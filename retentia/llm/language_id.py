@@ -21,7 +21,10 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 WINDOW_BYTES = 256
 SAMPLE_WINDOWS = 8192
-MAX_LANGUAGES = 256
+#: The sample grows so that each language can have so many.
+LEAST_WINDOWS = 32
+#: Texts times languages that are scored at once, at most.
+SCORES_AT_ONCE = 1 << 21
 UNDETERMINED = "und"
 
 
@@ -59,7 +62,8 @@ def train_network(texts: list[bytes], languages: list[str], epochs: int = 6, see
     """Fit the network to one window from the start of each text (Adam, cross-entropy)."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
-    target = np.array([names.index(x) for x in languages])
+    places = {name: i for i, name in enumerate(names)}
+    target = np.array([places[x] for x in languages])
     lengths = np.array([len(t) for t in texts])
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     windows = cut_windows(np.frombuffer(b"".join(texts) + b"\0", np.uint8), starts, starts + lengths)
@@ -116,23 +120,21 @@ def predict(net: ByteNetwork, values: np.ndarray, offsets: np.ndarray, at_once:
     return sums / np.maximum(lengths, 1)[:, None]
 
 
-def draw_windows(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS, max_languages: int = MAX_LANGUAGES) -> tuple[list[bytes], list[str]]:
+def draw_windows(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -> tuple[list[bytes], list[str]]:
     """About ``sample_windows`` windows, as many for each language where there are enough.
 
-    Each comes from a place in its text that depends on doc_id alone.  The
-    most frequent ``max_languages`` labels are learned.
+    Each comes from a place in its text that depends on doc_id alone.  With
+    many languages there are more, ``LEAST_WINDOWS`` for each.
     """
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return [], []
-    each = -(-sample_windows // len(counts))
-    share = F.lit(0.0)
-    for row in counts:
-        share = F.when(F.col("lang") == row["lang"], F.lit(min(1.0, each / row["count"]))).otherwise(share)
+    each = max(LEAST_WINDOWS, -(-sample_windows // len(counts)))
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], each / r["count"]) for r in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))).cast("int") + 1
-    rows = labelled.filter(draw < share).select(F.substring("text", place, F.lit(WINDOW_BYTES)).alias("text"), "lang")
-    rows = rows.limit(2 * sample_windows).collect()
+    rows = labelled.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select(F.substring("text", place, F.lit(WINDOW_BYTES)).alias("text"), "lang")
+    rows = rows.limit(2 * each * len(counts)).collect()
     return [r["text"].encode()[:WINDOW_BYTES] for r in rows], [r["lang"] for r in rows]
 
 
@@ -160,15 +162,20 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_windows: int
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         net = shared.value
         names = pa.array(net.languages, pa.string())
-        for batch in batches:
-            column = batch.cast(pa.large_binary())
+        at_once = max(1, SCORES_AT_ONCE // len(names))
+
+        def label(texts: pa.Array) -> pa.Array:
+            column = texts.cast(pa.large_binary())
             lengths = np.array([len(x.as_buffer()) if x.is_valid else 0 for x in column], np.int64)
             offsets = np.concatenate([[0], np.cumsum(lengths)])
             joined = b"".join(x.as_buffer() for x in column if x.is_valid) + b"\0"
             found = predict(net, np.frombuffer(joined, np.uint8), offsets)
             best = found.argmax(1)
             scores = np.clip(found[np.arange(len(best)), best], 0, 1)
-            yield pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(scores)], ["label", "score"])
+            return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(scores)], ["label", "score"])
+
+        for batch in batches:
+            yield pa.concat_arrays([label(batch[i : i + at_once]) for i in range(0, max(1, len(batch)), at_once)])
 
     # Not deterministic to the planner, which otherwise runs it again for a filter on its result.
     guessed = docs.withColumn("lang_pred", guess.asNondeterministic()("text"))

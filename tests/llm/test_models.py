@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentia.llm import lm_scoring
-from retentia.llm.language_id import identify_languages
+from retentia.llm.language_id import draw_windows, identify_languages
 from retentia.llm.lm_scoring import PRIOR, score_texts
 from retentia.llm.queries import in_fold
 
@@ -35,6 +35,14 @@ def test_languages_of_odd_texts(spark):
     assert identify_languages(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_label_is_learned(spark):
+    # Made-up labels; the first is far more frequent than the others.
+    given = [(i, f"text {i}", f"l{max(0, i - 400)}", None) for i in range(700)]
+    texts, languages = draw_windows(spark.createDataFrame(given, SCHEMA), sample_windows=100)
+    assert set(languages) == {lang for _, _, lang, _ in given}
+    assert len(texts) == len(languages) < 400
+
+
 def slow_scores(rows, learned):
     cut = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
     single, pairs = Counter(), Counter()
