@@ -12,6 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentia.llm.collocations import mine_collocations
+from retentia.llm.embedding_dedup import near_duplicate_vectors
 from retentia.llm.exact_dedup import exact_duplicates
 from retentia.llm.language_id import identify_languages
 from retentia.llm.lm_scoring import score_texts
@@ -102,3 +104,13 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
     return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of every vector, where vectors with a cosine of 0.95 or more are near duplicates."""
+    return near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def frequent_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return mine_collocations(read_table(spark, source_dir, "documents"))
