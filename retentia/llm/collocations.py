@@ -8,10 +8,10 @@ a group's memory is told apart by further words.  A group sorts its suffixes,
 which puts every node's leaves next to each other; a node's count is the total
 of its leaves.
 
-A phrase is never more frequent than its rarest word, so suffixes end before the
-first word that is too rare.  Which words are frequent is passed to the tasks as a
-bit filter of bounded size: a rare word that slips through costs time, but
-changes no count.
+A phrase is never more frequent than its rarest word or pair of neighbours, so
+suffixes end before the first that is too rare.  Which words and pairs are frequent
+is passed to the tasks as bit filters of bounded size: a rare one that slips
+through costs time, but changes no count.
 """
 
 from __future__ import annotations
@@ -36,11 +36,11 @@ TOP = 2000
 ABSORBED_PCT = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN = "und"
-#: Suffixes that a group should hold at most.
-GROUP_SUFFIXES = 1_000_000
+#: Suffixes, and pairs of words, that a group should hold at most.
+GROUP_SUFFIXES, GROUP_PAIRS = 500_000, 2_000_000
 #: Text that a task takes apart at once.
-SLICE_BYTES = 4 << 20
-#: Bits of a word filter at most: 16 MB.
+SLICE_BYTES = 2 << 20
+#: Bits of a filter at most: 16 MB.
 MOST_BITS = 1 << 27
 
 BREAKS = re.compile(rb"[.,;:!?\n-\r]")
@@ -90,29 +90,36 @@ def hashes(lang: str, words: pa.Array) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()), np.uint64, len(words))
 
 
-class WordFilter:
-    """Words as bits of a table: may hold words that weren't put in, but misses none."""
+class BitFilter:
+    """Numbers as bits of a table: may hold some that weren't put in, but misses none."""
 
-    def __init__(self, words: DataFrame, bits: int):
-        """``words`` has lang and word."""
-
-        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for lang in pc.unique(batch["lang"]).to_pylist():
-                    own = batch["word"].filter(pc.equal(batch["lang"], lang))
-                    place = (hashes(lang, own) % np.uint64(bits)).astype(np.int64)
-                    yield pa.RecordBatch.from_pydict({"byte": place >> 3, "bit": 1 << (place & 7)})
-
-        bytes_set = words.select("lang", "word").mapInArrow(places, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").alias("set"))
-        found = bytes_set.toArrow()  # one row for each byte of the filter at most
+    def __init__(self, numbers: DataFrame):
+        """``numbers`` has the column number, whose low bits are evenly spread."""
+        bits = min(MOST_BITS, 1 << max(10, (numbers.count() * 16).bit_length()))
+        place = F.col("number").bitwiseAND(F.lit(bits - 1))
+        bit = F.expr("shiftleft(1, cast(place & 7 as int))")
+        found = numbers.select(place.alias("place")).groupBy(F.shiftright("place", 3).alias("byte")).agg(F.bit_or(bit).alias("set"))
+        found = found.toArrow()  # one row for each byte of the filter at most
         self.table = np.zeros(bits >> 3, np.uint8)
         self.table[found["byte"].to_numpy()] = found["set"].to_numpy()
 
-    def has(self, words: np.ndarray) -> np.ndarray:
-        place = words % np.uint64(len(self.table) << 3)
+    def has(self, numbers: np.ndarray) -> np.ndarray:
+        place = numbers & np.uint64((len(self.table) << 3) - 1)
         return (self.table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def numbered(words: DataFrame) -> DataFrame:
+    """The numbers of words, given with lang and word."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch["lang"]).to_pylist():
+                own = batch["word"].filter(pc.equal(batch["lang"], lang))
+                yield pa.RecordBatch.from_pydict({"number": hashes(lang, own).view(np.int64)})
+
+    return words.select("lang", "word").mapInArrow(number, "number long")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(lang, word, n) of ``docs`` with lang and text."""
 
@@ -125,30 +132,71 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def suffixes(lang: str, words: pa.DictionaryArray, frequent: WordFilter, heavy: WordFilter, groups: int) -> pa.Table:
+def mix(numbers: np.ndarray) -> np.ndarray:
+    numbers = numbers * np.uint64(0x9E3779B97F4A7C15)
+    return numbers ^ numbers >> np.uint64(29)
+
+
+class Neighbours:
+    """The words of a slice, and which of them have a next word so that both are frequent."""
+
+    def __init__(self, lang: str, words: pa.DictionaryArray, frequent: BitFilter, groups: int):
+        self.words, self.numbers = words.dictionary, hashes(lang, words.dictionary)
+        breaks = pc.equal(words.dictionary, BREAK).to_numpy(zero_copy_only=False)
+        self.codes = words.indices.to_numpy()
+        usable = (frequent.has(self.numbers) & ~breaks)[self.codes]
+        self.starts = np.flatnonzero(usable[:-1] & usable[1:])
+        pair = mix(mix(self.numbers)[self.codes[self.starts]] ^ self.numbers[self.codes[self.starts + 1]])
+        #: A group of pairs in the high half, a pair in the low half.
+        self.pairs = pair % np.uint64(groups << 32)
+
+
+def frequent_pairs(docs: DataFrame, frequent: BitFilter, groups: int, min_count: int) -> DataFrame:
+    """(number, n) of neighbouring words; pairs that share a number are counted together."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in slices(batches):
+            pairs, n = np.unique(Neighbours(lang, text, frequent, groups).pairs, return_counts=True)
+            found, starts = np.unique(pairs >> np.uint64(32), return_index=True)
+            ends = [*starts[1:], len(pairs)]
+            low, n = pairs.astype(np.uint32), n.astype(np.uint32)
+            blocks = [[column[a:b].tobytes() for a, b in zip(starts, ends)] for column in (low, n)]
+            yield pa.RecordBatch.from_pydict({"group": found.astype(np.int32), "pairs": pa.array(blocks[0], pa.binary()), "n": pa.array(blocks[1], pa.binary())})
+
+    def summed(table: pa.Table) -> pa.Table:
+        pairs, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("pairs", "n"))
+        order = np.argsort(pairs)
+        pairs, n = pairs[order], n[order].astype(np.int64)
+        first = np.flatnonzero(np.diff(pairs, prepend=pairs[:1] + 1))
+        total = np.add.reduceat(n, first)
+        often = total >= min_count
+        return pa.table({"number": (table["group"][0].as_py() << 32) + pairs[first[often]].astype(np.int64), "n": total[often]})
+
+    return docs.mapInArrow(counted, "group int, pairs binary, n binary").groupBy("group").applyInArrow(summed, "number long, n long")
+
+
+def suffixes(near: Neighbours, often: BitFilter, heavy: BitFilter, groups: int) -> pa.Table:
     """The different suffixes of two words and more that start in a slice, with their group and number.
 
-    ``shared`` is the number of leading words that are all heavy: subtrees of such
-    prefixes lie in several groups.
+    ``shared`` is the number of leading words that only form heavy pairs: subtrees of
+    such prefixes lie in several groups.
     """
-    number = hashes(lang, words.dictionary)
-    breaks = pc.equal(words.dictionary, BREAK).to_numpy(zero_copy_only=False)
-    usable, weighty = frequent.has(number) & ~breaks, heavy.has(number)
-    codes = np.concatenate([words.indices.to_numpy(), np.full(LONGEST, -1, np.int32)])
-    there = np.concatenate([usable, [False]])[codes]
-    starts = np.flatnonzero(there[:-1] & there[1:])
-    group, going, shared = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool), np.zeros(len(starts), np.int8)
-    inside, parts = np.ones(len(starts), bool), []
-    for depth in range(LONGEST):
-        at = starts + depth
-        inside &= there[at]
-        code = np.where(inside, codes[at], 0)
-        parts.append(words.dictionary.take(pa.array(code, mask=~inside)))
-        # The group depends on the words up to the first that isn't heavy.
-        mixed = (group ^ number[code]) * np.uint64(0x9E3779B97F4A7C15)
-        group = np.where(going & inside, mixed ^ mixed >> np.uint64(29), group)
-        going &= inside & weighty[code]
-        shared += going
+    pairs = np.zeros(len(near.codes) + LONGEST, np.uint64)
+    pairs[near.starts] = near.pairs
+    goes_on, weighty = np.zeros((2, len(pairs)), bool)
+    goes_on[near.starts], weighty[near.starts] = often.has(near.pairs), heavy.has(near.pairs)
+    starts = np.flatnonzero(goes_on)
+    codes = np.concatenate([near.codes, np.zeros(LONGEST, np.int32)])
+    # The group depends on the words up to the first pair that isn't heavy.
+    group, alike, inside = mix(pairs[starts]), weighty[starts], np.ones(len(starts), bool)
+    shared, parts = alike * np.int8(2), [near.words.take(pa.array(codes[starts + i])) for i in range(2)]
+    for place in range(1, LONGEST - 1):
+        at = starts + place
+        inside &= goes_on[at]
+        parts.append(near.words.take(pa.array(codes[at + 1], mask=~inside)))
+        group = np.where(alike & inside, mix(group ^ pairs[at]), group)
+        alike &= inside & weighty[at]
+        shared += alike
     suffix = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
     table = pa.table({"group": (group % np.uint64(groups)).astype(np.int32), "shared": shared, "suffix": suffix})
     return table.group_by(["group", "shared", "suffix"]).aggregate([([], "count_all")])
@@ -186,17 +234,18 @@ def subtree(table: pa.Table, min_count: int) -> pa.Table:
 def count_phrases(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
     """(lang, phrase, n) of all phrases of one to four words that occur often enough."""
     frequent = words.filter(F.col("n") >= min_count)
-    size = frequent.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("suffixes")).first()
-    groups = math.ceil(size["suffixes"] / GROUP_SUFFIXES) or 1
-    bits = min(MOST_BITS, 1 << max(10, (size["words"] * 16).bit_length()))
-    known = WordFilter(frequent, bits)
-    heavy = WordFilter(frequent.filter(F.col("n") > GROUP_SUFFIXES // 8), bits)
+    total = frequent.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    known = BitFilter(numbered(frequent))
+    pair_groups = math.ceil(total / GROUP_PAIRS) or 1
+    pairs = stored(frequent_pairs(docs, known, pair_groups, min_count), "frequent-pairs")
+    often, heavy = BitFilter(pairs), BitFilter(pairs.filter(F.col("n") > GROUP_SUFFIXES // 8))
+    groups = math.ceil(pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] / GROUP_SUFFIXES) or 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in slices(batches):
-            found = suffixes(lang, text, known, heavy, groups)
+            found = suffixes(Neighbours(lang, text, known, pair_groups), often, heavy, groups)
             found = found.append_column("lang", pa.repeat(lang, found.num_rows)).rename_columns({"count_all": "n"})
-            yield from found.select(["group", "shared", "suffix", "n", "lang"]).to_batches(max_chunksize=50_000)
+            yield from found.select(["group", "shared", "suffix", "n", "lang"]).to_batches(max_chunksize=10_000)
 
     dealt = docs.mapInArrow(cut, "group int, shared byte, suffix binary, n long, lang string")
     nodes = dealt.groupBy("group").applyInArrow(lambda table: subtree(table, min_count), "lang string, phrase binary, n long")

@@ -58,6 +58,7 @@ def made_up_rows():
 @pytest.mark.parametrize("group_suffixes", [1_000_000, 400])
 def test_equals_counts_of_all_phrases(spark, monkeypatch, group_suffixes):
     monkeypatch.setattr(collocations, "GROUP_SUFFIXES", group_suffixes)
+    monkeypatch.setattr(collocations, "GROUP_PAIRS", group_suffixes)
     monkeypatch.setattr(collocations, "SLICE_BYTES", 2000)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, n long, word string")
