@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 TOP = 5
 SCALE = 256
 BLOCK_ROWS = 8192
-QUERY_ROWS = 2048
-#: Quantised components are held to this size, so that a score fits 64 bits.
-LARGEST = 1 << 28
+QUERY_ROWS = 32768
+LARGEST = (1 << 63) - 1
 
 
 def select_top(scores: np.ndarray, k: int) -> np.ndarray:
@@ -39,6 +38,26 @@ def select_top(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([above, np.flatnonzero(scores == least)[: k - len(above)]])
 
 
+class Posting:
+    """The rows that have a term, and its whole-number weight in each."""
+
+    def __init__(self, rows: np.ndarray, weights: np.ndarray):
+        self.rows, self.largest = rows, float(np.abs(weights).max(initial=0))
+        self.weights = weights.astype(np.int64) if self.largest < LARGEST else np.array([int(w) for w in weights], object)
+
+
+def score_rows(vector: np.ndarray, postings: list[Posting], rows: int) -> np.ndarray:
+    """Exact scores of a block's rows; one outside a long counts as the nearest long."""
+    terms = np.flatnonzero(vector[: len(postings)])
+    fits = sum(abs(float(vector[term])) * postings[term].largest for term in terms) < LARGEST / 2
+    scores = np.zeros(rows, np.int64 if fits else object)  # objects: whole numbers of any size
+    for term in terms:
+        posting = postings[term]
+        # A term has one posting for each row at most.
+        scores[posting.rows] += int(vector[term]) * (posting.weights if fits else posting.weights.astype(object))
+    return scores if fits else np.minimum(np.maximum(scores, -LARGEST - 1), LARGEST).astype(np.int64)
+
+
 def search_block(queries: tuple[np.ndarray, list], rows: tuple[np.ndarray, list], k: int) -> tuple[list, list, list]:
     """(query id, row id, score) of each query's k best rows of one block, itself left out.
 
@@ -52,17 +71,13 @@ def search_block(queries: tuple[np.ndarray, list], rows: tuple[np.ndarray, list]
     there = weights != 0
     order = np.flatnonzero(there)[np.argsort(terms[there], kind="stable")]
     bounds = np.searchsorted(terms[order], np.arange(terms.max(initial=-1) + 2))
-    postings = [(owners[order[a:b]], weights[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+    postings = [Posting(owners[order[a:b]], weights[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
     distinct, firsts = np.unique(ids, return_index=True)
     found: tuple[list, list, list] = ([], [], [])
     for query, same in groupby(zip(*queries), key=itemgetter(0)):
         highest = None
         for _, vector in same:
-            scores = np.zeros(len(ids), np.int64)
-            for term in np.flatnonzero(vector[: len(postings)]):
-                at, weight = postings[term]
-                scores[at] += vector[term] * weight  # a term has one posting for each row at most
-            scores = np.maximum.reduceat(scores, firsts)
+            scores = np.maximum.reduceat(score_rows(vector, postings, len(ids)), firsts)
             highest = scores if highest is None else np.maximum(highest, scores)
         others = np.flatnonzero(distinct != query)
         best = others[select_top(highest[others], k)]
@@ -78,18 +93,17 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int
     Needs ``vec_id`` (long, not null) and ``embedding`` (an array of numbers);
     other columns are ignored.  Queries are the rows where ``is_query`` holds,
     candidates all rows with another vec_id.  A component x counts as
-    floor(scale * x).  Vectors that are null or hold a null or non-finite
+    floor(scale * x), however large; a score that doesn't fit a long counts as the
+    nearest long.  Vectors that are null or hold a null or non-finite
     component take no part; of two vectors of different length the shorter
     counts as padded with zeros.  Rows that repeat a vec_id count as one, with
     the best score of any of them.  Ties go to the smaller vec_id.  Returns
     query_id, rank (from 1), vec_id, score.  An empty table gives an empty
     result.
     """
-    limit = F.lit(float(LARGEST))
-    terms = F.transform("embedding", lambda x: F.greatest(-limit, F.least(limit, F.floor(x.cast("double") * scale))).cast("long"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < float("inf")))
     usable = vectors.filter(F.col("embedding").isNotNull() & finite)
-    rows = usable.select("vec_id", terms.alias("terms"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rows = usable.select("vec_id", F.col("embedding").cast("array<double>").alias("terms"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     counts = usable.agg(F.count("*").alias("n"), F.count_if(is_query).alias("q")).first()
     blocks, parts = math.ceil(counts["n"] / BLOCK_ROWS) or 1, math.ceil(counts["q"] / QUERY_ROWS) or 1
 
@@ -105,7 +119,7 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
         sides = []
         for table in (asked.sort_by("vec_id"), given.sort_by("vec_id")):
-            sides.append((table["vec_id"].to_numpy(), [np.array(v.values, np.int64) for v in table["terms"]]))
+            sides.append((table["vec_id"].to_numpy(), [np.floor(np.array(v.values, float) * scale) for v in table["terms"]]))
         found = search_block(*sides, k) if asked.num_rows and given.num_rows else ([], [], [])
         return pa.table([pa.array(c, pa.int64()) for c in found], names=["query_id", "vec_id", "score"])
 
