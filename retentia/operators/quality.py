@@ -42,10 +42,9 @@ def raw_quality_report(extract: DataFrame) -> DataFrame:
     # Nulls are left out of the text, so they differ from empty cells.
     whole = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c not in RAW_COLUMNS else F.col(c) for c in cols]))
     distinct_rows = extract.select(F.unhex(F.sha2(whole, 256)).alias("row")).agg(F.count_distinct("row").alias("n"))
-    aggs = [
-        F.count("*").alias("row_count"),
-        F.count_distinct(strip(KEY)).alias("distinct_keys"),
-    ]
+    # Each distinct count is a query of its own: next to the other counters, these would be shuffled for every account.
+    distinct_keys = extract.agg(F.count_distinct(strip(KEY)).alias("n"))
+    aggs = [F.count("*").alias("row_count")]
     entries = [("row_count", "*", "row_count"), ("distinct_keys", KEY, "distinct_keys"), ("duplicate_keys", KEY, "duplicate_keys"), ("exact_copies", "*", "exact_copies")]
     for i, c in enumerate(RAW_COLUMNS):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{i}"))
@@ -60,7 +59,8 @@ def raw_quality_report(extract: DataFrame) -> DataFrame:
         bad = F.col(c).isNotNull() & ~is_blank(c) & ~is_plain_number(c)
         aggs.append(F.count_if(bad).alias(f"numeric_{i}"))
         entries.append(("not_numeric", c, f"numeric_{i}"))
-    wide = extract.agg(*aggs).select(
+    wide = extract.agg(*aggs).withColumn("distinct_keys", distinct_keys.scalar())
+    wide = wide.select(
         "*",
         (F.col("row_count") - F.col("distinct_keys")).alias("duplicate_keys"),
         (F.col("row_count") - distinct_rows.scalar()).alias("exact_copies"),
@@ -72,7 +72,6 @@ def clean_quality_report(clean: DataFrame) -> DataFrame:
     """Post-cleaning checks with PASS/FAIL status (row_count is INFO)."""
     aggs = [
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.col(KEY)).alias("_distinct"),
         F.sum(F.when(F.col("tenure_band") == UNKNOWN_BAND, 1).otherwise(0)).alias("unknown_band"),
         F.sum(F.when(F.col("Churn_Binary").isNull(), 1).otherwise(0)).alias("unlabeled"),
     ]
@@ -81,7 +80,8 @@ def clean_quality_report(clean: DataFrame) -> DataFrame:
         aggs.append(F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"null_{i}"))
         entries.append(("null_cells", c, f"null_{i}"))
     entries += [("unknown_band", "tenure_band", "unknown_band"), ("unlabeled", "Churn_Binary", "unlabeled")]
-    wide = clean.agg(*aggs).select("*", (F.col("row_count") - F.col("_distinct")).alias("duplicate_keys"))
+    distinct_keys = clean.agg(F.count_distinct(KEY)).scalar()
+    wide = clean.agg(*aggs).withColumn("duplicate_keys", F.col("row_count") - distinct_keys)
     long = _stack(wide, entries).fillna(0, subset=["observed"])
     status = (
         F.when(F.col("check") == "row_count", F.lit("INFO"))
@@ -179,29 +179,7 @@ def tenure_group_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def release_checks(clean: DataFrame, extract: DataFrame, row_count: int | None = None, churned_customers: int | None = None) -> DataFrame:
-    """What must hold before a clean accounts table is published, one row per check.
-
-    The expected numbers of accounts and of churned accounts come from the raw
-    extract unless control totals are given.
-    """
+def control_totals(extract: DataFrame) -> DataFrame:
+    """accounts and churned_accounts of a raw extract, in one row, to compare its clean table with."""
     latest = extract.groupBy(strip(KEY)).agg(F.max_by("Churn", F.struct("extracted_at", "loaded_at")).alias("Churn"))
-    raw = latest.agg(F.count("*").alias("raw_rows"), F.count_if(F.lower(strip("Churn")) == "yes").alias("raw_churned"))
-    observed = clean.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("TotalCharges").isNull()).alias("null_total_charges"),
-        F.count_if(F.col("Churn_Binary") == 1).alias("churned_customers"),
-        F.count_if(~F.coalesce(F.col("SeniorCitizen").isin("Yes", "No"), F.lit(False))).alias("senior_citizen"),
-        F.count_if(F.col("tenure_band") == UNKNOWN_BAND).alias("unknown_band"),
-    )
-    expected = {
-        "row_count": F.col("raw_rows") if row_count is None else F.lit(row_count),
-        "null_total_charges": F.lit(0),
-        "churned_customers": F.col("raw_churned") if churned_customers is None else F.lit(churned_customers),
-        "senior_citizen": F.lit(0),
-        "unknown_band": F.lit(0),
-    }
-    rows = [F.struct(F.lit(c).alias("check"), F.col(c).alias("observed"), e.cast("bigint").alias("expected")) for c, e in expected.items()]
-    # Both sides are one row.
-    checks = observed.join(raw, F.lit(True)).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-    return checks.withColumn("status", F.when(F.col("observed") == F.col("expected"), F.lit("PASS")).otherwise(F.lit("FAIL")))
+    return latest.agg(F.count("*").alias("accounts"), F.count_if(F.lower(strip("Churn")) == "yes").alias("churned_accounts"))

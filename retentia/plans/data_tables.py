@@ -7,16 +7,18 @@ given by the caller and return the quality reports they ran.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.operators import eda, history, model, quality
+from retentia.operators import checks, eda, history, model, quality
 from retentia.operators.clean import clean_accounts as _clean_accounts
 from retentia.operators.merge import feed_states, upsert, visible
 from retentia.operators.merge import merged_states as _merged_states
 from retentia.operators.ranking import global_rank
-from retentia.schema import CLEAN_COLUMNS, KEY
+from retentia.schema import CLEAN_COLUMNS, KEY, UNKNOWN_BAND
 from retentia.session import shared_scratch
 from retentia.sources import csv_export, feed, releases
 from retentia.sources.tables import read_extract, read_feed_lines
@@ -31,6 +33,11 @@ def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_accounts(read_extract(spark, source_dir), whole=True)
 
 
+def some_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``clean_accounts`` for jobs that read a few of its columns: the others aren't even scanned."""
+    return _clean_accounts(read_extract(spark, source_dir))
+
+
 def write_clean_accounts(
     spark: SparkSession,
     source_dir: str,
@@ -42,17 +49,56 @@ def write_clean_accounts(
 
     If one fails, readers keep the earlier release.  ``row_count`` and
     ``churned_customers`` are control totals that replace those counted in the
-    extract.  Without ``output_path`` the table goes to a fresh folder under the
-    session's checkpoint location.
+    extract.  Quality reports of the extract and of the written table go to
+    ``quality/raw`` and ``quality/clean`` beside the releases.  Without
+    ``output_path`` everything goes to a fresh folder under the session's
+    checkpoint location.
     """
+    root = output_path or shared_scratch(spark, "clean-accounts")
     extract = read_extract(spark, source_dir)
-    release = releases.write_release(clean_accounts(spark, source_dir), output_path or shared_scratch(spark, "clean-accounts"))
-    found = quality.release_checks(spark.read.parquet(release), extract, row_count, churned_customers).collect()
-    passed = all(r["status"] == "PASS" for r in found)
-    if passed:
-        releases.mark_release(spark, release)
-    schema = "check string, observed bigint, expected bigint, status string, published boolean"
-    return spark.createDataFrame([(*r, passed) for r in found], schema)
+    releases.publish(quality.raw_quality_report(extract), f"{root}/quality/raw")
+    totals = quality.control_totals(extract).first()
+    written = checks.write_checked(
+        clean_accounts(spark, source_dir),
+        root,
+        [
+            checks.rows("row_count", expected=totals["accounts"] if row_count is None else row_count),
+            checks.rows("null_total_charges", "TotalCharges is null", 0),
+            checks.rows("churned_customers", "Churn_Binary = 1", totals["churned_accounts"] if churned_customers is None else churned_customers),
+            checks.rows("senior_citizen", "SeniorCitizen is null or SeniorCitizen not in ('Yes', 'No')", 0),
+            checks.rows("unknown_band", f"tenure_band = '{UNKNOWN_BAND}'", 0),
+        ],
+    )
+    releases.publish(quality.clean_quality_report(spark.read.parquet(written.path)), f"{root}/quality/clean")
+    counts = [F.col(c).cast("bigint").alias(c) for c in ("observed", "expected")]
+    return written.report.select("check", *counts, "status", F.lit(written.published).alias("published"))
+
+
+#: What to look at whenever the clean accounts table is written.
+CLEAN_TABLE_CHECKS = [
+    checks.rows("accounts"),
+    checks.duplicates("duplicate_ids", KEY, 0),
+    checks.rows("null_total_charges", "TotalCharges is null", 0),
+    checks.rows("tenure_out_of_range", "tenure < 0 or tenure > 72", 0),
+    checks.rows("new_but_billed", "tenure = 0 and TotalCharges > 0", 0),
+    checks.total("churned_customers", "Churn_Binary"),
+    checks.total("monthly_revenue", "MonthlyCharges"),
+]
+
+
+def run_checks(
+    spark: SparkSession,
+    source_dir: str,
+    output_path: str | None = None,
+    declared: Sequence[checks.Check] = CLEAN_TABLE_CHECKS,
+    must_pass: bool = False,
+) -> DataFrame:
+    """Write the clean accounts table and return what the declared checks found in it.
+
+    With ``must_pass`` readers keep the earlier release if a check fails.
+    """
+    root = output_path or shared_scratch(spark, "checked-accounts")
+    return checks.write_checked(clean_accounts(spark, source_dir), root, declared, must_pass).report
 
 
 def account_history(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
@@ -104,7 +150,7 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tenure_group_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.tenure_group_counts(clean_accounts(spark, source_dir))
+    return quality.tenure_group_counts(some_columns(spark, source_dir))
 
 
 # --------------------------------------------------------------------------
@@ -113,7 +159,7 @@ def tenure_group_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def eda_describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eda.describe_numeric(clean_accounts(spark, source_dir))
+    return eda.describe_numeric(some_columns(spark, source_dir))
 
 
 def eda_describe_categorical(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,23 +171,23 @@ def eda_value_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def eda_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eda.churn_crosstab(clean_accounts(spark, source_dir))
+    return eda.churn_crosstab(some_columns(spark, source_dir))
 
 
 def eda_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eda.histogram(clean_accounts(spark, source_dir))
+    return eda.histogram(some_columns(spark, source_dir))
 
 
 def eda_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eda.box_stats(clean_accounts(spark, source_dir))
+    return eda.box_stats(some_columns(spark, source_dir))
 
 
 def eda_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eda.correlation(clean_accounts(spark, source_dir))
+    return eda.correlation(some_columns(spark, source_dir))
 
 
 def approx_numeric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eda.approx_quantiles(clean_accounts(spark, source_dir))
+    return eda.approx_quantiles(some_columns(spark, source_dir))
 
 
 def approx_distinct_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
