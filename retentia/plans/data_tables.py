@@ -7,7 +7,7 @@ given by the caller and return the quality reports they ran.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from retentia.operators.merge import merged_states as _merged_states
 from retentia.operators.ranking import global_rank
 from retentia.schema import CLEAN_COLUMNS, KEY, UNKNOWN_BAND
 from retentia.session import shared_scratch
-from retentia.sources import csv_export, feed, releases
+from retentia.sources import csv_export, feed, feed_headers, releases, typed_feed
 from retentia.sources.tables import read_extract, read_feed_lines
 
 # --------------------------------------------------------------------------
@@ -207,6 +207,32 @@ def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.feed_quarantine(read_feed_lines(spark, source_dir))
 
 
+def read_csv_folder(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Account rows of a folder of delivered CSV files.
+
+    Malformed lines are published to ``quarantine_path``, or else under the session's
+    checkpoint location.
+    """
+    lines = feed.read_csv_lines(spark, folder)
+    releases.publish(feed.feed_quarantine(lines), quarantine_path or shared_scratch(spark, "feed-quarantine"))
+    return feed.ingest_feed_files(lines)
+
+
+def ingest_by_header(spark: SparkSession, feed_lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Account rows of delivered lines, each file read by its own header.
+
+    What can't be read is published to ``quarantine_path``, or else under the session's
+    checkpoint location.
+    """
+    releases.publish(feed_headers.header_quarantine(feed_lines), quarantine_path or shared_scratch(spark, "header-quarantine"))
+    return feed_headers.ingest_by_header(feed_lines)
+
+
+def read_typed_feed(spark: SparkSession, source_dir: str, types: Mapping[str, str] = typed_feed.FEED_TYPES) -> DataFrame:
+    """Delivered account rows with the given column types, and the names of cells that don't fit them."""
+    return typed_feed.with_types(ingest_feed_files(spark, source_dir), types)
+
+
 def merged_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored form (with ordering keys) of the extract accounts upserted with every feed file."""
     return _merged_states(read_extract(spark, source_dir), feed.ingest_feed_files(read_feed_lines(spark, source_dir)))

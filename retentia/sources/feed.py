@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from retentia.schema import RAW_COLUMNS
 
@@ -23,22 +25,24 @@ BYTE_ORDER_MARK = "\ufeff"
 FIELD_PATTERN = r',("[^"]*(?:"|\z)|[^,]*)'
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of delivered CSV files, ready for parsing or quarantine.
-
-    Returns file_name, line_no (from 1), line and received_at (the file's
-    modification time).  Only a line feed ends a line.  Large files are read in
-    blocks by many tasks: a line's number is its place in its block plus the
-    lines of the blocks before it.
-    """
-    text = spark.read.option("lineSep", "\n").text(folder).select(
+def _text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Lines of a folder's files with where they stand; only a line feed ends a line."""
+    return reader.option("lineSep", "\n").text(folder).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("place"),
     )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Lines of whole files with their numbers, from 1.
+
+    Large files are read in blocks by many tasks: a line's number is its place in
+    its block plus the lines of the blocks before it.
+    """
+    text = text.withColumn("place", F.monotonically_increasing_id())
     blocks = text.groupBy("path", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
@@ -46,6 +50,34 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.join(blocks, ["path", "block"]).select("file_name", line_no.alias("line_no"), "line", "received_at")
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Raise ValueError if Spark's readers would skip a file of the folder because of its name."""
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "[_.]*")
+    found = hidden.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hidden)
+    names = [status.getPath().getName() for status in found or [] if status.isFile()]
+    skipped = [name for name in names if name != "_SUCCESS" and not name.endswith(".crc")]
+    if skipped:
+        raise ValueError(f"files whose names start with _ or . can't be read: {', '.join(sorted(skipped))}")
+
+
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of delivered CSV files, ready for parsing or quarantine.
+
+    Returns file_name, line_no (from 1), line and received_at (the file's
+    modification time).  Raises ValueError if a file would be left out.
+    """
+    refuse_hidden_files(spark, folder)
+    return number_lines(_text(spark.read, folder))
+
+
+def stream_csv_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The same files as a stream, whole files at a time, ready for :func:`number_lines` in each batch.
+
+    Files whose names start with ``_`` or ``.`` are taken as still being delivered.
+    """
+    return _text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+
+
 def prepared_line() -> Column:
     """The line without one trailing carriage return and a leading byte order mark."""
     no_cr = F.regexp_replace(F.col("line"), r"\r\z", "")
@@ -62,7 +94,7 @@ def split_lines(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquote(c: Column) -> Column:
+def unquoted(c: Column) -> Column:
     # DOTALL and \z: a quoted value may itself end in a carriage return.
     return F.regexp_replace(c, r'(?s)^"(.*)"\z', "$1")
 
@@ -74,7 +106,7 @@ def ingest_feed_files(feed_lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "received_at",
-        *[_unquote(F.get(F.col("_fields"), i)).alias(c) for i, c in enumerate(RAW_COLUMNS)],
+        *[unquoted(F.get(F.col("_fields"), i)).alias(c) for i, c in enumerate(RAW_COLUMNS)],
     )
 
 

@@ -35,38 +35,23 @@ from pyspark.sql.streaming import StreamingQuery
 from retentia.operators.merge import STORED_COLUMNS, feed_states, upsert, visible
 from retentia.schema import FEED_LINE_SCHEMA
 from retentia.sources.feed import feed_quarantine, ingest_feed_files
-from retentia.sources.releases import MARK, publish
+from retentia.sources.releases import batch_name, batch_releases, publish
 
 START_FOLDER = "base=start"
 CHANGES_FOLDER = "changes"
 DEFAULT_COMPACT_EVERY = 16
 
 
-def _releases(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
-    """The newest finished release of each ``name=<batch id>`` sub-folder; the start has id -1."""
-    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{name}=*/*/{MARK}")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    newest = {}
-    for release in sorted((status.getPath().getParent() for status in found or []), key=lambda path: path.getName()):
-        batch = release.getParent().getName().split("=", 1)[1]
-        newest[-1 if batch == "start" else int(batch)] = release.toString()
-    return newest
-
-
-def _batch_name(prefix: str, batch_id: int) -> str:
-    return f"{prefix}={batch_id:012d}"
-
-
 def stored_table(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
     """Stored states (ordering keys included) as of batch ``upto`` (default: latest)."""
     root = table_root.rstrip("/")
-    bases = {i: path for i, path in _releases(spark, root, "base").items() if upto is None or i <= upto}
+    bases = {i: path for i, path in batch_releases(spark, root, "base").items() if upto is None or i <= upto}
     if not bases:
         raise FileNotFoundError(f"no complete base under {table_root}")
     since = max(bases)
     changes = [
         path
-        for i, path in sorted(_releases(spark, f"{root}/{CHANGES_FOLDER}", "batch").items())
+        for i, path in sorted(batch_releases(spark, f"{root}/{CHANGES_FOLDER}", "batch").items())
         if i > since and (upto is None or i <= upto)
     ]
     current = spark.read.parquet(bases[since])
@@ -82,13 +67,13 @@ def read_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """The malformed lines of every batch so far."""
-    return spark.read.parquet(*_releases(spark, quarantine_root.rstrip("/"), "batch").values())
+    return spark.read.parquet(*batch_releases(spark, quarantine_root.rstrip("/"), "batch").values())
 
 
 def ensure_base(spark: SparkSession, base_states: DataFrame, table_root: str) -> None:
     """Write the starting table (the stored extract states) once."""
     root = table_root.rstrip("/")
-    if -1 not in _releases(spark, root, "base"):
+    if -1 not in batch_releases(spark, root, "base"):
         publish(base_states.select(*STORED_COLUMNS), f"{root}/{START_FOLDER}")
 
 
@@ -102,13 +87,13 @@ def apply_batch(
 ) -> None:
     """Quarantine a batch's bad lines, store its states, and compact when due."""
     root = table_root.rstrip("/")
-    publish(feed_quarantine(lines), f"{quarantine_root.rstrip('/')}/{_batch_name('batch', batch_id)}")
+    publish(feed_quarantine(lines), f"{quarantine_root.rstrip('/')}/{batch_name('batch', batch_id)}")
     states = feed_states(ingest_feed_files(lines)).select(*STORED_COLUMNS)
-    publish(states, f"{root}/{CHANGES_FOLDER}/{_batch_name('batch', batch_id)}")
+    publish(states, f"{root}/{CHANGES_FOLDER}/{batch_name('batch', batch_id)}")
     due = compact_every > 0 and (batch_id + 1) % compact_every == 0
     # A re-run batch whose base was already written finds it complete and keeps it.
-    if due and batch_id not in _releases(spark, root, "base"):
-        publish(stored_table(spark, root, upto=batch_id), f"{root}/{_batch_name('base', batch_id)}")
+    if due and batch_id not in batch_releases(spark, root, "base"):
+        publish(stored_table(spark, root, upto=batch_id), f"{root}/{batch_name('base', batch_id)}")
 
 
 def start_feed_upsert(
