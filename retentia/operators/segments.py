@@ -18,6 +18,7 @@ whole filtered base.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,6 +172,38 @@ def multi_segment_profile(accounts: DataFrame, dims: Sequence[str]) -> DataFrame
     )
 
 
+PROFILE_SUMS = ["n", "churned", "segment_mrr", "churned_mrr"]
+
+
+def profile_changes(changed: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """What changed accounts add to and take from the sums of every single-factor segment.
+
+    ``changed`` has the accounts as they are now, and in ``before`` as they were
+    (null for new ones).  Returns dimension, value, n, churned, segment_mrr and
+    churned_mrr, any of which may be negative.
+    """
+
+    def signed(sign: int, of: str) -> Column:
+        bill = F.coalesce(F.col(f"{of}MonthlyCharges"), F.lit(0)) * sign
+        gone = F.coalesce(F.col(f"{of}Churn_Binary") == 1, F.lit(False))
+        sums = [F.lit(sign).alias("n"), F.when(gone, sign).otherwise(0).alias("churned"), bill.alias("segment_mrr"), F.when(gone, bill).otherwise(0).alias("churned_mrr")]
+        segments = [F.struct(F.lit(d).alias("dimension"), F.col(f"{of}{d}").cast("string").alias("value")) for d in dims]
+        return F.struct(*sums, F.array(*segments).alias("segments"))
+
+    states = F.array_compact(F.array(signed(1, ""), F.when(F.col("before").isNotNull(), signed(-1, "before."))))
+    rows = changed.select(F.explode(states).alias("state")).select("state.*").withColumn("segment", F.explode("segments"))
+    return add_profiles(rows.select("segment.*", *PROFILE_SUMS), keep_empty=True)
+
+
+def add_profiles(*profiles: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The sums of segment profiles and their changes; segments without accounts go unless ``keep_empty``."""
+    rows = reduce(DataFrame.unionByName, profiles)
+    counts, money = PROFILE_SUMS[:2], PROFILE_SUMS[2:]
+    sums = [F.sum(c).cast("bigint").alias(c) for c in counts] + [money_sum(c).alias(c) for c in money]
+    total = rows.groupBy("dimension", "value").agg(*sums)
+    return total if keep_empty else total.filter("n > 0")
+
+
 TOTAL_LABEL = "TOTAL"
 
 
