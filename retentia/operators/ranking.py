@@ -10,7 +10,7 @@ positions and the partition sizes are read from the very same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,15 @@ from retentia.session import shared_scratch
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """``df`` with a 1-based ``rank_col`` following ``order`` (which must be total)."""
-    spark = df.sparkSession
+def global_rank(
+    df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None, running: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``df`` with a 1-based ``rank_col`` following ``order`` (which must be total).
+
+    ``running`` names further columns to add, each with the column whose values it
+    sums up to and including the row.
+    """
+    spark, running = df.sparkSession, running or {}
     shared_scratch(spark, "rank")  # makes sure a checkpoint folder is set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -31,10 +37,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"),
     ).checkpoint(eager=True)
-    sizes = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), *[F.sum(c).alias(f"_sum_{name}") for name, c in running.items()])
+    earlier = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in sizes.columns if c != "_pid"]
     # One row per partition: a broadcast bounded by the partition count.
-    ranked = positioned.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")).drop(
-        "_pid", "_pos", "_offset"
-    )
+    ranked = positioned.join(F.broadcast(sizes.select("_pid", *earlier)), "_pid")
+    within = Window.partitionBy("_pid").orderBy("_pos")
+    for name, c in running.items():
+        ranked = ranked.withColumn(name, F.col(f"_sum_{name}") + F.coalesce(F.sum(c).over(within), F.lit(0)))
+    ranked = ranked.withColumn(rank_col, (F.col("_size") + F.col("_pos") + F.lit(1)).cast("bigint"))
+    return ranked.drop("_pid", "_pos", "_size", *[f"_sum_{name}" for name in running])

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.operators import checks, eda, history, model, quality
+from retentia.operators import checks, eda, forecast, history, model, periods, quality
 from retentia.operators.clean import clean_accounts as _clean_accounts
 from retentia.operators.merge import feed_states, upsert, visible
 from retentia.operators.merge import merged_states as _merged_states
@@ -112,6 +112,31 @@ def revenue_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.revenue_movement(read_extract(spark, source_dir))
 
 
+def churn_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected churn and lost revenue for each of the next twelve months."""
+    return forecast.churn_forecast(read_extract(spark, source_dir), some_columns(spark, source_dir))
+
+
+def distinct_accounts_by_period(spark: SparkSession, source_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """About how many accounts were seen in any period of months.
+
+    Keeps summaries per month under ``summaries_path`` (by default a fresh folder under
+    the session's checkpoint location).  A later run reads only rows loaded since,
+    whatever month they were extracted in.
+    """
+    root = summaries_path or shared_scratch(spark, "month-summaries")
+    extract = read_extract(spark, source_dir)
+    try:
+        held = releases.read_release(spark, root)
+        new = extract.filter(F.col("loaded_at") > F.lit(held.agg(F.max("loaded_until")).first()[0]))
+    except FileNotFoundError:
+        held, new = None, extract
+    found = periods.month_summaries(new).withColumn("loaded_until", new.agg(F.max("loaded_at")).scalar())
+    if held is None or not new.isEmpty():
+        held = releases.publish(found if held is None else held.unionByName(found), root)
+    return periods.distinct_by_period(held)
+
+
 # --------------------------------------------------------------------------
 # Quality
 # --------------------------------------------------------------------------

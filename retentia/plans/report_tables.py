@@ -9,11 +9,12 @@ and returns the report of the same name as a lazy DataFrame.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retentia.operators import survival
+from retentia.operators import offers, survival
 from retentia.operators.clean import clean_accounts
 from retentia.plans import reports
 from retentia.sources.tables import read_extract, read_scenarios, read_value_tiers
@@ -88,6 +89,7 @@ triple_risk = from_raw(reports.triple_risk)
 retention_priority_matrix = from_raw(reports.retention_priority_matrix, read_value_tiers)
 account_risk_scores = from_raw(reports.account_risk_scores)
 call_list = from_raw(reports.call_list)
+best_retention_offer = from_raw(offers.best_retention_offer)
 outreach_summary = from_raw(reports.outreach_summary)
 top_accounts = from_raw(reports.top_accounts)
 roi_by_value_tier = from_raw(reports.roi_by_value_tier, read_value_tiers)
@@ -102,3 +104,8 @@ clv_uplift_scenarios = from_raw(reports.clv_uplift_scenarios)
 scorecard = from_raw(reports.scorecard)
 signup_cohort_retention = from_raw(survival.signup_cohort_retention)
 contract_survival = from_raw(survival.contract_survival)
+
+
+def budget_call_list(spark: SparkSession, source_dir: str, budget: Decimal | None = None) -> DataFrame:
+    """The active accounts to contact, riskiest first, as far as the budget reaches."""
+    return reports.budget_call_list(accounts(spark, source_dir), read_value_tiers(spark, source_dir), budget)

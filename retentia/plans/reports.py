@@ -10,6 +10,8 @@ lifetimes, tier rates) are computed from the data in the same pass.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from retentia.functions.bands import (
 )
 from retentia.functions.measures import count_if, mean, money_sum, pct, ratio, round_half_up, twelve_times
 from retentia.functions.scoring import addon_count, protection_tier, risk_score
+from retentia.operators.ranking import global_rank
 from retentia.operators.segments import (
     baseline_value,
     baseline_value_within,
@@ -796,6 +799,28 @@ def account_risk_scores(accounts: DataFrame) -> DataFrame:
     return accounts.select("customerID", "Contract", "tenure", "MonthlyCharges", "SeniorCitizen", risk_score().alias("risk_score"))
 
 
+BUDGET_SHARE = Decimal("0.1")
+
+
+def budget_call_list(accounts: DataFrame, tiers: DataFrame, budget: Decimal | None = None) -> DataFrame:
+    """The active accounts to contact, riskiest first, as far as a campaign budget reaches.
+
+    The default budget is a tenth of what contacting all of them would cost.  The
+    list ends before the first account that the rest of the budget doesn't cover.
+    """
+    scored = account_risk_scores(accounts.filter(is_retained())).filter("risk_score is not null")
+    candidates = with_tier_cost(with_value_tier(scored, tiers), tiers)
+    # A row for each score: those below the one where the budget ends needn't be put in order.
+    costs = candidates.groupBy("risk_score").agg(F.sum("cost_per_contact").alias("cost"))
+    limit = F.lit(budget).cast("decimal(30,6)") if budget is not None else costs.agg((F.sum("cost") * F.lit(BUDGET_SHARE)).cast("decimal(30,6)")).scalar()
+    riskier = F.coalesce(F.sum("cost").over(Window.orderBy(F.desc("risk_score")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    least = costs.withColumn("before", riskier).filter(F.col("before") <= limit).agg(F.min("risk_score")).scalar()
+    order = [F.desc("risk_score"), F.desc("MonthlyCharges"), F.asc("customerID")]
+    listed = global_rank(candidates.filter(F.col("risk_score") >= least), order, "position", running={"cost_to_date": "cost_per_contact"})
+    cost = F.col("cost_to_date").cast(MONEY_SUM).alias("cost_to_date")
+    return listed.filter(F.col("cost_to_date") <= limit).select("position", "customerID", "risk_score", "MonthlyCharges", "value_tier", "cost_per_contact", cost)
+
+
 def call_list(accounts: DataFrame, k: int = 50) -> DataFrame:
     """The k active high-bill month-to-month accounts most worth calling first.
 
