@@ -85,3 +85,13 @@ def test_quartiles_and_moments_match_numpy(accounts):
         assert list(rows[column])[1:] == pytest.approx(expected)
     empty = eda.describe_numeric(accounts.limit(0)).collect()
     assert len(empty) == 5 and all(r["count"] == 0 and r["p50"] is None for r in empty)
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 10, 4001, 60_000])
+def test_exact_quantiles_of_any_number_of_values(spark, count):
+    values = np.random.default_rng(count).normal(size=count).round(3) ** 3
+    table = spark.createDataFrame([(float(v), "x") for v in values] + [(5.0, None)], "value double, group string").repartition(5)
+    wanted = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
+    found = {r["group"]: r for r in eda._quantiles(table.fillna("none"), ["group"], wanted).collect()}
+    assert found["x"]["count"] == count and np.allclose(found["x"]["q"], np.quantile(values, wanted), rtol=1e-12)
+    assert found["none"]["q"] == [5.0] * 7
