@@ -15,7 +15,8 @@ to the tasks that own their key ranges; a range in which it has none gets no
 message, so there are never more messages than n-grams.  An owner adds the
 counts up and answers each block with totals in the order of its request, so
 the answer needs no keys.  With it the block builds the part of the automaton
-that its own texts can reach and walks them from left to right.
+that its own texts can reach, and reads them from left to right, from state to
+state.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 PRIOR = 2.0
+LANE_TOKENS = 1024
 #: Stands for the end of a text; no word contains white space.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
 SINGLE = np.uint64(1)
@@ -109,6 +111,46 @@ def training_totals(learned: DataFrame) -> tuple[int, int]:
     return found[0] or 0, found[1]
 
 
+class Automaton:
+    """The part of the model that a block's texts can reach.
+
+    States are the root, 0, and one for each word seen in training.  An arc reads a
+    word that was seen after its state; a failure arc costs its weight and leaves the
+    word to the root, which reads any.  Either way the next state is the word's.
+    """
+
+    def __init__(self, tokens: np.ndarray, seen: np.ndarray, pairs: np.ndarray, root: np.ndarray, prior: float):
+        """``tokens`` number the block's words from 0; the first is an end, ``seen`` and ``root`` are by number, ``pairs`` by place."""
+        self.kinds, self.root = len(seen), np.log10(root)
+        self.next = np.where(seen > 0, np.arange(1, self.kinds + 1), 0)
+        left = np.concatenate([[0], seen]) + prior
+        self.failure = np.log10(prior / left)
+        states = self.next[tokens[:-1]]
+        arcs = states * self.kinds + tokens[1:]
+        # The arc past the last one is never taken.
+        self.arcs, first = np.unique(np.append(arcs[pairs > 0], (self.kinds + 1) * self.kinds), return_index=True)
+        at = np.flatnonzero(pairs > 0)[first[:-1]]
+        self.weights = np.append(np.log10((pairs[at] + prior * root[tokens[1:][at]]) / left[states[at]]), 0.0)
+
+    def walk(self, tokens: np.ndarray) -> np.ndarray:
+        """The cost of reading each token but the first, from left to right.
+
+        The text is cut into lanes that are read in step, however long one text is.
+        A lane starts in the state that the token before it leads to.
+        """
+        lanes = -(-(len(tokens) - 1) // LANE_TOKENS)
+        grid = np.zeros(lanes * LANE_TOKENS, np.int64)
+        grid[: len(tokens) - 1] = tokens[1:]
+        grid = grid.reshape(lanes, LANE_TOKENS).T.copy()
+        state, costs = self.next[tokens[:-1:LANE_TOKENS]], np.empty(grid.shape)
+        for word, cost in zip(grid, costs):
+            arc = np.searchsorted(self.arcs, state * self.kinds + word)
+            there = self.arcs[arc] == state * self.kinds + word
+            cost[:] = np.where(there, self.weights[arc], self.failure[state] + self.root[word])
+            state = self.next[word]
+        return costs.T.ravel()[: len(tokens) - 1]
+
+
 def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> DataFrame:
     """Log10 probabilities of all whole texts under the model and under single words alone.
 
@@ -168,11 +210,12 @@ def score_texts(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
         if replies.num_rows:
             replies = replies.sort_by("part")
             totals = np.concatenate([unpack_counts(t.as_py(), n) for t, n in zip(replies["totals"], sizes)])
-        seen, arcs = np.split(totals[place], 2)
+        seen, pairs_seen = np.split(totals[place], 2)
         root = (seen + 0.5) / (total + 0.5 * (kinds + 1))
-        at_end = totals[np.searchsorted(distinct, END | SINGLE)] if len(distinct) else 0
-        state = np.concatenate([[at_end], seen[:-1]])  # how often the state that each token is read in was left
-        steps = np.log10((arcs + prior * root) / (state + prior))
+        _, first, numbers = np.unique(words, return_index=True, return_inverse=True)
+        # Every text ends with an end, so the last token is the one before the first text.
+        numbers = np.concatenate([numbers[-1:], numbers])
+        steps = Automaton(numbers, seen[first], pairs_seen, root[first], prior).walk(numbers)
         firsts = np.cumsum(lengths) - lengths
         return pa.table({
             "doc_id": texts["doc_id"],

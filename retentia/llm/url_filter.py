@@ -24,7 +24,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SAMPLE_URLS = 20_000
 #: A labelled URL's suffix is judged by the labels of the other folds.
 FOLDS = 5
-FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "suffix_known", "suffix_blocked"]
+FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked"]
 
 
 class Rule(NamedTuple):
@@ -91,20 +91,25 @@ def suffix_labels(labelled: DataFrame) -> DataFrame:
     )
 
 
-def with_suffix_labels(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """``urls`` with how often their suffix was labelled and its blocked share, without the URL's own fold if it has one.
+#: Share of blocked URLs of a suffix that nothing is known of.
+NEUTRAL = 0.5
 
-    Leaving out only the URL's own label would give that label away.
+
+def with_suffix_labels(urls: DataFrame, suffixes: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``urls`` with the blocked share of their suffix, without the URL's own fold if it has one.
+
+    Leaving out only the URL's own label would give that label away.  ``weights``
+    make both labels count the same in all, whichever is more frequent.
     """
 
     def others(total: str, by_fold: str) -> Column:
         own = F.coalesce(F.get(F.col(by_fold), F.col("fold")), F.lit(0))
         return F.coalesce(F.col(total), F.lit(0)) - own
 
-    return urls.join(suffixes, "suffix", "left").withColumns({
-        "suffix_known": F.log1p(F.coalesce("n", F.lit(0))),
-        "suffix_blocked": (others("n_blocked", "blocked_by_fold") + 1) / (others("n", "by_fold") + 2),
-    })
+    blocked = others("n_blocked", "blocked_by_fold")
+    allowed = (others("n", "by_fold") - blocked) * weights[ALLOW]
+    blocked *= weights[BLOCK]
+    return urls.join(suffixes, "suffix", "left").withColumn("suffix_blocked", (blocked + NEUTRAL) / (blocked + allowed + 1))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], label: Column | None = None, sample_urls: int = SAMPLE_URLS, seed: int = 11) -> DataFrame:
@@ -113,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], label: Column | None = N
     Needs ``page_id`` and ``url``; other columns are ignored unless ``label``
     uses them.  ``label`` gives allow, block or null for a URL and defaults to
     the verdict of its rule.  The trees learn from about ``sample_urls``
-    labelled rows, chosen by a hash of page_id; what is known of a suffix comes
+    labelled rows, chosen by a hash of page_id, and both labels weigh the same in all; what is known of a suffix comes
     from all labelled rows.  The longest rule that fits
     decides; else the trees do.  If the labels are all the same, so is the
     trees' verdict; without any it is allow.  A null url, or one without
@@ -132,17 +137,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], label: Column | None = N
     if len(counts) < 2:
         return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit(next(iter(counts), ALLOW))).alias("verdict"))
 
+    weights = {name: sum(counts.values()) / 2 / n for name, n in counts.items()}
     share = min(1.0, sample_urls / sum(counts.values()))
     draw = F.pmod(F.xxhash64("page_id", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     blocked = (F.col("label") == BLOCK).cast("double")
     sample = lexical_features(labelled.filter(draw < share)).withColumn("blocked", blocked).limit(2 * sample_urls)
     suffixes = stored(suffix_labels(lexical_features(labelled)), "url-suffixes")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    known = assembler.transform(with_suffix_labels(sample, suffixes)).select("features", "blocked").coalesce(2).persist()
-    trees = GBTClassifier(labelCol="blocked", maxIter=15, maxDepth=4, seed=seed, cacheNodeIds=False).fit(known)
+    sample = with_suffix_labels(sample, suffixes, weights)
+    # Seen once more without its suffix, each URL also teaches how to judge suffixes that no label has.
+    sample = sample.unionByName(sample.withColumn("suffix_blocked", F.lit(NEUTRAL)))
+    weight = F.when(F.col("label") == BLOCK, weights[BLOCK]).otherwise(weights[ALLOW])
+    known = assembler.transform(sample).select("features", "blocked", weight.alias("weight")).coalesce(2).persist()
+    trees = GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=15, maxDepth=4, seed=seed, cacheNodeIds=False).fit(known)
     known.unpersist()
 
-    rows = with_suffix_labels(lexical_features(judged), suffixes)
+    rows = with_suffix_labels(lexical_features(judged), suffixes, weights)
     scored = trees.transform(assembler.transform(rows)).withColumn("block_score", vector_to_array("probability")[1])
     return scored.select(
         "page_id", "host", "path", "rule",

@@ -49,6 +49,23 @@ def test_suffixes_outside_the_sample_are_known(spark):
     assert found.filter(F.col("verdict") == wanted).count() == 1000
 
 
+def test_unknown_suffixes_are_judged_by_how_the_url_is_written(spark):
+    # Made-up URLs: seven in ten are blocked, those with parameters; new suffixes come only after training.
+    def url(i):
+        return f"http://site{i % 13}.{'new' if i >= 1000 else 'com' if i % 3 else 'net'}/page" + (f"/{i}?id={i}&ref=a" if i % 10 < 7 else "")
+
+    rows = [(i, url(i), None, None) for i in range(1200)]
+    wanted = F.when(F.col("page_id") % 10 < 7, F.lit("block")).otherwise(F.lit("allow"))
+    found = judge_urls(spark.createDataFrame(rows, SCHEMA), [], F.when(F.col("page_id") < 1000, wanted)).filter("page_id >= 1000")
+    assert found.filter(F.col("verdict") == wanted).count() > 190
+
+
+def test_very_long_urls(spark):
+    rows = [(i, "http://x.com/" + "aé/?b=1&" * 50_000 if i == 0 else f"http://x.{'com' if i % 2 else 'net'}/es/{i}", None, None) for i in range(50)]
+    found = judge_urls(spark.createDataFrame(rows, SCHEMA), URL_RULES).collect()
+    assert len(found) == 50 and {r["rule"] for r in found} == {"com/", "net/es/"}
+
+
 def test_one_label_none_or_no_rows(spark):
     df = spark.createDataFrame([(1, "http://x.org/", None, None), (1, "http://x.org/", None, None)], SCHEMA)
     assert [r["verdict"] for r in judge_urls(df, URL_RULES).collect()] == ["allow", "allow"]
