@@ -53,6 +53,23 @@ def test_weights_epochs_and_seed(spark):
     assert chosen(0) == chosen(0) != chosen(1)
 
 
+def test_a_leaf_reads_the_prefix_of_its_seeded_order(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 7 + 1).cast("int")).alias("text"), F.lit("a").alias("source"))
+    order = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5), F.lit(1).cast("long")), 1)
+    rows = mix_sources(docs, ["source"], total_share=1.4, max_epochs=3, seed=5).orderBy(order).collect()
+    budget = 0.4 * sum(r["mix_tokens"] for r in rows)
+    before = 0
+    for r in rows:  # everything once, and the second epoch's documents until the budget ends
+        assert r["copies"] == 1 + (before < budget), r
+        before += r["mix_tokens"]
+
+
+def test_repeated_rows_are_chosen_together(spark):
+    docs = corpus(spark, {("web", "en", "a"): 50})
+    chosen = mix_sources(docs.unionAll(docs), LEVELS, total_share=0.5, max_epochs=1).groupBy("doc_id").agg(F.min("copies").alias("least"), F.max("copies").alias("most"))
+    assert chosen.filter("least != most").isEmpty() and chosen.filter("most > 0").count() in (25, 26)
+
+
 def test_input_columns_stay_as_they_are(spark):
     docs = corpus(spark, {("web", "en", "a"): 20}).withColumns({"epochs": F.lit("e"), "cut": F.col("doc_id")})
     rows = mix_sources(docs, LEVELS, total_share=0.5, max_epochs=1).collect()

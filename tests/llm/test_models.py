@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retentia.llm import lm_scoring
-from retentia.llm.language_id import draw_windows, identify_languages
+from retentia.llm.language_id import FILTERS, WIDTHS, WINDOW_BYTES, ByteNetwork, draw_windows, identify_languages, predict
 from retentia.llm.lm_scoring import PRIOR, score_texts
 from retentia.llm.queries import in_fold
 
@@ -35,6 +36,28 @@ def test_languages_of_odd_texts(spark):
     assert identify_languages(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_predictions_equal_a_plain_convolution():
+    rng = np.random.default_rng(3)
+    kinds = [sum(width > j for width in WIDTHS) * FILTERS for j in range(max(WIDTHS))]
+    net = ByteNetwork(["a", "b", "c"], [rng.normal(size=(256, k)) for k in kinds], rng.normal(size=(kinds[0], 3)), rng.normal(size=3))
+    texts = [rng.integers(0, 256, size, dtype=np.uint8).tobytes() for size in (0, 1, 255, 256, 257, 700)]
+    found = predict(net, np.frombuffer(b"".join(texts) + b"\0", np.uint8), np.cumsum([0, *map(len, texts)]), at_once=2)
+    for text, row in zip(texts, found):
+        expected = np.zeros(3)
+        for start in range(0, len(text), WINDOW_BYTES):
+            part = text[start : start + WINDOW_BYTES]
+            window = part.ljust(WINDOW_BYTES, b"\0")
+            best = np.zeros(kinds[0])
+            for column in range(kinds[0]):
+                width = WIDTHS[column // FILTERS]
+                weights = [net.tables[j][:, column - kinds[0] + kinds[j]] for j in range(width)]
+                places = range(WINDOW_BYTES - max(WIDTHS) + 1)
+                best[column] = max(0, *(sum(weights[j][window[p + j]] for j in range(width)) for p in places))
+            powers = np.exp(best @ net.output + net.bias)
+            expected += powers / powers.sum() * len(part) / len(text)
+        assert np.allclose(row, expected)
+
+
 def test_every_label_is_learned(spark):
     # Made-up labels; the first is far more frequent than the others.
     given = [(i, f"text {i}", f"l{max(0, i - 400)}", None) for i in range(700)]
@@ -87,8 +110,6 @@ def test_scores_without_rows_or_training(spark):
 
 
 def test_packed_numbers_round_trip():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     for size in (0, 1, 2, 5000, 200_000):
         keys = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
@@ -98,8 +119,6 @@ def test_packed_numbers_round_trip():
 
 
 def test_only_ranges_with_keys_are_asked():
-    import numpy as np
-
     keys = np.array([1, 2, 1 << 62, (1 << 64) - 1], np.uint64)
     parts, edges = lm_scoring.cut_ranges(keys, 1 << 20)
     assert parts.tolist() == [0, 1 << 18, (1 << 20) - 1] and edges.tolist() == [0, 2, 3, 4]

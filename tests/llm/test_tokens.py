@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -64,10 +64,16 @@ def test_pieces_hold_every_token_once_with_little_padding(spark, tokenizer_json,
         assert at <= members[0]["sequence_size"] <= 2048
         unfilled += at < members[0]["sequence_size"]
     assert unfilled <= 1
-    steps = defaultdict(int)
-    for members in sequences.values():
-        steps[members[0]["step_group"]] += members[0]["sequence_size"]
-    assert len(steps) >= 1
+
+
+def test_step_groups_train_on_equally_many_tokens(spark, tokenizer_json):
+    given = [(i, t, "x", 1) for i, t in enumerate(texts())]
+    rows = pack_documents(spark.createDataFrame(given, SCHEMA).coalesce(1), tokenizer_json, step_tokens=4096).collect()
+    steps = Counter()
+    for group, _, size in {(r["step_group"], r["sequence_id"], r["sequence_size"]) for r in rows}:
+        steps[group] += size
+    assert len(steps) == round(sum(steps.values()) / 4096) > 3
+    assert max(steps.values()) - min(steps.values()) <= 2048
 
 
 def test_packing_an_empty_table(spark, tokenizer_json):
