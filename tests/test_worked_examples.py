@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from retentia.operators.survival import contract_survival, signup_cohort_retention
 from retentia.plans import reports
 
 
@@ -45,3 +48,21 @@ def test_conversion_return(spark, accounts):
     # One-year accounts churn more here (1/2 against 1/3), so converting loses money.
     assert row["scenario"] == "half"
     assert figures(row, "scenario") == pytest.approx([1.5, 6, -0.25, -60.01 / 12, -60.01, -66.01, -60.01 / 6])
+
+
+def test_survival_of_four_accounts(spark):
+    rows = [("A", 1, 1), ("A", 2, 0), ("A", 3, 1), ("A", 3, None), ("A", 99, 1), ("A", None, 0)]
+    found = contract_survival(spark.createDataFrame(rows, "Contract string, tenure int, Churn_Binary int")).orderBy("month").collect()
+    assert [(r["month"], r["at_risk"], r["churned"], r["hazard"], r["survival"], r["expected_months"]) for r in found] == [
+        (0, 4, 0, 0.0, 1.0, 0.0), (1, 4, 1, 0.25, 0.75, 1.0), (2, 3, 0, 0.0, 0.75, 1.75), (3, 2, 1, 0.5, 0.375, 2.5),
+    ]
+
+
+def test_life_of_one_signup_month(spark):
+    # Both signed up in April: one left after a month, the other was still there in July.
+    rows = [(dt.datetime(2024, 5, 10), 1, 1), (dt.datetime(2024, 7, 2), 3, 0), (dt.datetime(2024, 7, 2), None, 1)]
+    found = signup_cohort_retention(spark.createDataFrame(rows, "extracted_at timestamp, tenure int, Churn_Binary int"))
+    april = found.filter("signup_month is not null").orderBy("months_since_signup").collect()
+    assert {r["signup_month"] for r in april} == {dt.date(2024, 4, 1)}
+    assert [tuple(r)[1:] for r in april] == [(0, 2, 2, 0, 0, 100.0), (1, 2, 2, 1, 1, 50.0), (2, 2, 1, 0, 1, 50.0), (3, 2, 1, 0, 1, 50.0)]
+    assert [tuple(r) for r in found.filter("signup_month is null").collect()] == [(None, None, 1, 0, 1, 1, 0.0)]
