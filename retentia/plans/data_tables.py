@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.operators import checks, eda, forecast, history, model, periods, quality
+from retentia.operators import checks, clusters, eda, forecast, history, model, periods, quality
 from retentia.operators.clean import clean_accounts as _clean_accounts
 from retentia.operators.merge import feed_states, upsert, visible
 from retentia.operators.merge import merged_states as _merged_states
@@ -362,3 +362,18 @@ def score_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = model.score_active(trained_models(spark, source_dir)["forest"], clean_accounts(spark, source_dir))
     ranked = global_rank(scored, [F.col("churn_probability").desc(), F.col(KEY).asc()])
     return ranked.select(KEY, "churn_probability", "rank", "MonthlyCharges", "annual_value")
+
+
+def account_clusters(spark: SparkSession, source_dir: str, output_path: str | None = None, segments: int = clusters.SEGMENTS) -> DataFrame:
+    """Each account's segment of similar customers.
+
+    Publishes ``centres``, to assign further accounts with
+    :func:`retentia.operators.clusters.assign_segments`, and ``profiles`` of the
+    segments under ``output_path``, or else under the session's checkpoint location.
+    """
+    root = output_path or shared_scratch(spark, "account-clusters")
+    accounts = some_columns(spark, source_dir)
+    centres = releases.publish(clusters.find_segments(accounts, segments), f"{root}/centres")
+    assigned = clusters.assign_segments(accounts, centres)
+    releases.publish(clusters.describe_segments(assigned), f"{root}/profiles")
+    return assigned.select(KEY, "segment")
