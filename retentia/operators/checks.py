@@ -1,8 +1,8 @@
-"""Checks that a caller declares for a table, measured while the table is written.
+"""Checks that a caller declares for a table, made on the rows just written.
 
-Counts and totals are observed on the very rows that go into the files, without a
-pass of their own.  Only repeated values need one, over the written column alone.
-Readers see the new release once its checks allow it.
+Counts and totals are compiled into one aggregate over the new release, which reads
+only the columns that the checks name.  Readers see the release once its checks
+allow it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.schema import MONEY_SUM
@@ -36,8 +36,12 @@ class Check:
     expected: int | Decimal | None = None
 
     def observed(self) -> Column:
-        found = F.count_if(F.expr(self.of)) if self.measure == "rows" else F.sum(F.col(self.of))
-        return F.coalesce(found, F.lit(0)).cast(MONEY_SUM)
+        found = {
+            "rows": lambda: F.count_if(F.expr(self.of)),
+            "duplicates": lambda: F.count(self.of) - F.count_distinct(self.of),
+            "total": lambda: F.sum(self.of),
+        }[self.measure]()
+        return F.coalesce(found, F.lit(0)).cast(MONEY_SUM).alias(self.name)
 
 
 def rows(name: str, condition: str = "true", expected: int | None = None) -> Check:
@@ -85,23 +89,18 @@ def write_checked(df: DataFrame, root: str, checks: Sequence[Check], must_pass:
     """
     refuse_unusable(df, checks)
     spark = df.sparkSession
-    found: dict[str, Decimal] = {}
-    counted = [check for check in checks if check.measure != "duplicates"]
-    if counted:
-        seen = Observation()
-        release = releases.write_release(df.observe(seen, *[check.observed().alias(check.name) for check in counted]), root)
-        found |= seen.get
-    else:
-        release = releases.write_release(df, root)
-    repeats = [check for check in checks if check.measure == "duplicates"]
-    if repeats:
-        written = spark.read.schema(df.schema).parquet(release)
-        beyond = [(F.count(check.of) - F.count_distinct(check.of)).alias(check.name) for check in repeats]
-        found |= written.agg(*beyond).first().asDict()
+    release = releases.write_release(df, root)
+    written = spark.read.schema(df.schema).parquet(release)
+    # Repeated values are counted apart: next to a distinct count, the others would be shuffled for every value.
+    counted = [check.observed() for check in checks if check.measure != "duplicates"]
+    found = written.agg(*counted).first().asDict() if counted else {}
+    for check in checks:
+        if check.measure == "duplicates":
+            found |= written.agg(check.observed()).first().asDict()
 
     report = []
     for check in checks:
-        observed, expected = Decimal(found.get(check.name) or 0), None if check.expected is None else Decimal(check.expected)
+        observed, expected = found[check.name], None if check.expected is None else Decimal(check.expected)
         report.append((check.name, observed, expected, INFO if expected is None else PASS if observed == expected else FAIL))
     passed = all(status != FAIL for *_, status in report)
     if passed or not must_pass:
