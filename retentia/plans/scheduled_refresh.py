@@ -33,8 +33,8 @@ from retentia.session import shared_scratch
 from retentia.sources import releases
 from retentia.sources.tables import read_extract
 
-#: Parts of the table; each should be small enough for one task.
-PARTS = 64
+#: Parts of the table; each should be small enough for one task.  Spark lists up to 32 folders without a job of its own.
+PARTS = 32
 PART, PROFILE = "part", "profile"
 CURRENT_SCHEMA = "kind string, id string, path string"
 
@@ -86,7 +86,7 @@ class RefreshedAccounts:
         held = [path for (kind, name), path in current.items() if kind == PART and name in touched]
         both = incoming
         if held:
-            stored = self.spark.read.parquet(*held)
+            stored = self.spark.read.schema(latest.schema).parquet(*held)
             both = incoming.unionAll(stored.select(KEY, part.alias(PART), now.alias("state"), F.lit(False).alias("delivered")))
 
         # One task for each part, which also writes one file for it.
@@ -95,9 +95,10 @@ class RefreshedAccounts:
             F.max_by("state", order).alias("state"), F.max(F.when(~F.col("delivered"), F.col("state"))).alias("before"), F.max("delivered").alias("delivered")
         )
         path = releases.new_release(f"{self.root}/parts")
-        merged.select(PART, KEY, "state.*", "before", "delivered").write.partitionBy(PART).parquet(path)
+        written = merged.select(PART, KEY, "state.*", "before", "delivered")
+        written.write.partitionBy(PART).parquet(path)
 
-        profiles = [profile_changes(self.spark.read.parquet(path).filter("delivered"), self.dimensions)]
+        profiles = [profile_changes(self.spark.read.schema(written.schema).parquet(path).filter("delivered"), self.dimensions)]
         earlier = max((name for kind, name in current if kind == PROFILE), default=None)
         if earlier is not None:
             profiles.append(self.spark.read.parquet(current[PROFILE, earlier]).drop("delivery"))
