@@ -23,8 +23,8 @@ WINDOW_BYTES = 256
 SAMPLE_WINDOWS = 8192
 #: The sample grows so that each language can have so many.
 LEAST_WINDOWS = 32
-#: Texts times languages that are scored at once, at most.
-SCORES_AT_ONCE = 1 << 21
+#: Windows, texts, and texts times languages that are scored at once, at most.
+WINDOWS_AT_ONCE, TEXTS_AT_ONCE, SCORES_AT_ONCE = 128, 1024, 1 << 21
 UNDETERMINED = "und"
 
 
@@ -99,7 +99,7 @@ def train_network(texts: list[bytes], languages: list[str], epochs: int = 6, see
     return net
 
 
-def predict(net: ByteNetwork, values: np.ndarray, offsets: np.ndarray, at_once: int = 512) -> np.ndarray:
+def predict(net: ByteNetwork, values: np.ndarray, offsets: np.ndarray, at_once: int = WINDOWS_AT_ONCE) -> np.ndarray:
     """Texts x languages: mean probability over a text's windows, weighted by their bytes.
 
     ``values`` holds all texts' bytes and text i lies from offsets[i] to
@@ -162,7 +162,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_windows: int
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         net = shared.value
         names = pa.array(net.languages, pa.string())
-        at_once = max(1, SCORES_AT_ONCE // len(names))
+        at_once = max(1, min(TEXTS_AT_ONCE, SCORES_AT_ONCE // len(names)))
 
         def label(texts: pa.Array) -> pa.Array:
             column = texts.cast(pa.large_binary())
