@@ -7,7 +7,7 @@ from array import array
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 PUNCTUATION = ".,;:!?"
 #: Every letter before this one has a single letter as its lower case.
 PLAIN_LETTERS = "İ"
