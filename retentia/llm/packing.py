@@ -146,8 +146,8 @@ def pack_documents(
 
         for batch in batches:
             id_type = batch.column("doc_id").type
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py() or "") + end
+            for name, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+                ids += end
                 texts[count] = (name, ids)
                 pool.append((len(ids) // 4, count, 0))
                 waiting, count = waiting + len(ids) // 4, count + 1

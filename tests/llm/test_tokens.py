@@ -5,14 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from retentia.llm import packing
+from retentia.llm import packing, word_encoder
 from retentia.llm.packing import pack_documents
 from retentia.llm.queries import PACKING_TOKENIZER, PIECES, tokenizer_file
 from retentia.llm.token_counts import LongestMatch, count_tokens, read_ranks
-from retentia.llm.word_encoder import WordEncoder
 
 SCHEMA = "doc_id long, text string, length string, offset int"
 ODD_TEXTS = [
@@ -32,10 +32,16 @@ def tokenizer_json():
     return tokenizer_file(PACKING_TOKENIZER)
 
 
-def test_word_encoder_gives_the_tokenizers_ids(tokenizer_json):
-    encoder, plain = WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
-    for text in texts():
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:50]
+@pytest.mark.parametrize(("slice_bytes", "cached_words"), [(word_encoder.SLICE_BYTES, word_encoder.CACHED_WORDS), (100, 5)])
+def test_word_encoder_gives_the_tokenizers_ids(tokenizer_json, monkeypatch, slice_bytes, cached_words):
+    monkeypatch.setattr(word_encoder, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(word_encoder, "CACHED_WORDS", cached_words)
+    encoder, plain = word_encoder.WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    for given in (texts(), [], texts()[::-1]):
+        found = list(encoder.encode(pa.array(given, pa.string())))
+        assert len(found) == len(given)
+        for text, ids in zip(given, found):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:50]
 
 
 def test_pieces_hold_every_token_once_with_little_padding(spark, tokenizer_json, monkeypatch):
