@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from retentia.operators.clean import clean_accounts
+from retentia.operators.clean import clean_accounts, compact, expand, standardize
 from retentia.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -123,3 +123,16 @@ def test_numbers_and_bands(spark):
 
 def test_empty_extract_gives_empty_table(spark):
     assert clean_accounts(spark.createDataFrame([], RAW_SCHEMA)).count() == 0
+
+
+def test_rows_are_cleaned_and_packed_before_they_are_sorted(spark):
+    rows = [
+        raw_row("a", T0, Contract="month-to-month", InternetService="Fiber Optic", Churn="Yes\r", gender=" male ", tenure="12.0"),
+        raw_row("b ", T0, Contract="Month to month", gender=None, PaymentMethod="mailed CHECK", TotalCharges=" ", SeniorCitizen="1"),
+        raw_row("c", T0, StreamingMovies="No internet service", MonthlyCharges="$1", SeniorCitizen="yes", Churn="maybe", tenure="-1"),
+    ]
+    extract = spark.createDataFrame(rows, RAW_SCHEMA)
+    assert expand(compact(extract)).collect() == standardize(extract).collect()
+    plan = clean_accounts(extract, whole=True)._jdf.queryExecution().executedPlan().toString()
+    before_sort = plan[plan.rindex("Sort [") :]
+    assert "gender" not in plan[: plan.rindex("Sort [")].split("SortAggregate", 1)[1] and "gender" in before_sort
