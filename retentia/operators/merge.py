@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions.text import strip
-from retentia.operators.clean import latest_row, standardize
-from retentia.schema import CLEAN_COLUMNS, KEY, RAW_COLUMNS
+from retentia.operators.clean import compact, expand, latest_row
+from retentia.schema import CLEAN_COLUMNS, KEY
 
 SOURCE_EXTRACT = "extract"
 SOURCE_FEED = "feed"
@@ -28,37 +27,33 @@ MERGED_COLUMNS = CLEAN_COLUMNS + ["source"]
 STORED_COLUMNS = MERGED_COLUMNS + HIDDEN_COLUMNS
 
 
-def _stored(raw_states: DataFrame) -> DataFrame:
-    """Clean raw winner rows and attach the source label and ordering keys."""
-    clean = standardize(raw_states, keep=("extracted_at", *HIDDEN_COLUMNS))
+def _stored(states: DataFrame) -> DataFrame:
+    """Winner rows with their clean columns, the source label and the ordering keys."""
     source = F.when(F.col("_source_rank") == 1, F.lit(SOURCE_FEED)).otherwise(F.lit(SOURCE_EXTRACT))
-    return clean.select(*CLEAN_COLUMNS, source.alias("source"), *HIDDEN_COLUMNS)
+    return expand(states, ("extracted_at", *HIDDEN_COLUMNS)).select(*CLEAN_COLUMNS, source.alias("source"), *HIDDEN_COLUMNS)
 
 
 def extract_candidates(extract: DataFrame) -> DataFrame:
-    """Raw extract rows keyed and tagged with their ordering keys."""
-    return extract.select(
-        strip(KEY).alias(KEY),
-        *[F.col(c) for c in RAW_COLUMNS if c != KEY],
-        "extracted_at",
-        F.lit(0).alias("_source_rank"),
-        F.lit(None).cast("string").alias("_file_name"),
-        F.lit(None).cast("int").alias("_line_no"),
-        F.col("loaded_at").alias("_loaded_at"),
-    )
+    """Compact extract rows tagged with their ordering keys."""
+    order = {
+        "_source_rank": F.lit(0),
+        "_file_name": F.lit(None).cast("string"),
+        "_line_no": F.lit(None).cast("int"),
+        "_loaded_at": F.col("loaded_at"),
+    }
+    return compact(extract.withColumns(order), ORDER_COLUMNS)
 
 
 def feed_candidates(feed_rows: DataFrame) -> DataFrame:
-    """Parsed feed rows keyed and tagged with their ordering keys (time = arrival)."""
-    return feed_rows.select(
-        strip(KEY).alias(KEY),
-        *[F.col(c) for c in RAW_COLUMNS if c != KEY],
-        F.col("received_at").alias("extracted_at"),
-        F.lit(1).alias("_source_rank"),
-        F.col("file_name").alias("_file_name"),
-        F.col("line_no").alias("_line_no"),
-        F.lit(None).cast("timestamp").alias("_loaded_at"),
-    )
+    """Compact rows of parsed feed files tagged with their ordering keys (time = arrival)."""
+    order = {
+        "extracted_at": F.col("received_at"),
+        "_source_rank": F.lit(1),
+        "_file_name": F.col("file_name"),
+        "_line_no": F.col("line_no"),
+        "_loaded_at": F.lit(None).cast("timestamp"),
+    }
+    return compact(feed_rows.withColumns(order), ORDER_COLUMNS)
 
 
 def extract_states(extract: DataFrame) -> DataFrame:
