@@ -99,3 +99,15 @@ def test_state_before_the_last_one(spark):
     )
     found = {r["customerID"]: (r["label"], r["MonthlyCharges"], str(r["extracted_at"])[:10]) for r in states_before_last(extract).collect()}
     assert found == {"a": (1, Decimal("2.00"), "2024-02-01"), "e": (0, None, "2024-01-01")}
+
+
+def test_periods_go_on_over_months_without_ordering_an_account_in_one_task(spark):
+    # Made up for the test: a bill that changes, stays over two month ends, and returns.
+    bills = [("2024-01-30", "10.00"), ("2024-01-31", "20.00"), ("2024-02-10", "20.00"), ("2024-04-01", "20.00"), ("2024-04-02", "10.00"), ("2024-06-01", "20.00")]
+    found = account_history(exports(spark, *[("a", day, bill, "No") for day, bill in bills]))
+    starts = ["2024-01-30", "2024-01-31", "2024-04-02", "2024-06-01"]
+    periods = [(r["period"], r["valid_from"], r["valid_to"], r["states"]) for r in found.orderBy("period").collect()]
+    times = [dt.datetime.fromisoformat(day) for day in starts]
+    assert periods == list(zip([1, 2, 3, 4], times, [*times[1:], None], [1, 3, 1, 1]))
+    windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert all("month" in line for line in windows)
