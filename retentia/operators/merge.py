@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.operators.clean import compact, expand, latest_row
-from retentia.schema import CLEAN_COLUMNS, KEY
+from retentia.operators.clean import compact, expand, latest_row, packed_labels
+from retentia.schema import CLEAN_COLUMNS, KEY, NUMERIC_TEXT_COLUMNS
 
 SOURCE_EXTRACT = "extract"
 SOURCE_FEED = "feed"
@@ -75,10 +75,12 @@ def merged_states(extract: DataFrame, feed_rows: DataFrame) -> DataFrame:
 def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored accounts after applying ``incoming`` states: one row per account.
 
-    Accounts only in ``incoming`` are added; none is removed.
+    Accounts only in ``incoming`` are added; none is removed.  The rows are sorted
+    and shuffled in the compact form, which all stored labels fit.
     """
-    both = current.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
-    return latest_row(both, KEY, ORDER_COLUMNS).select(*STORED_COLUMNS)
+    compacted = [KEY, packed_labels().alias("labels"), *NUMERIC_TEXT_COLUMNS, *ORDER_COLUMNS]
+    both = current.select(*compacted).unionByName(incoming.select(*compacted))
+    return _stored(latest_row(both, KEY, ORDER_COLUMNS))
 
 
 def visible(stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators.clean import clean_accounts
 from retentia.operators.merge import extract_states, feed_states, upsert, visible
-from retentia.schema import FEED_LINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from retentia.schema import DOMAINS, FEED_LINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from retentia.sources.feed import HEADER_LINE, feed_quarantine, ingest_feed_files
 from retentia.streaming.feed_upsert import apply_batch, read_quarantine, read_table, start_feed_upsert
 
@@ -154,3 +154,20 @@ def test_one_pass_merge_equals_incremental_upsert(spark):
     one_pass = visible(merged_states(extract, rows))
     stepwise = visible(upsert(extract_states(extract), feed_states(rows)))
     assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, stepwise.collect()))
+
+
+def test_upsert_keeps_every_stored_label(spark):
+    extract = _extract(spark, [("A", "1", T0), ("B", "1", T0)])
+    rows = []
+    for i in range(max(map(len, DOMAINS.values())) + 1):  # the last has no label at all
+        labels = {c: values[i] if i < len(values) else None for c, values in DOMAINS.items()}
+        derived = {"Churn_Binary": {"Yes": 1, "No": 0}.get(labels["Churn"]), "tenure_band": "Unknown", "source": "extract"}
+        rows.append({"customerID": f"L{i}", **labels, **derived, "_source_rank": 0, "extracted_at": T0, "_loaded_at": T0})
+    stored = extract_states(extract)
+    labelled = spark.createDataFrame([tuple(r.get(c) for c in stored.columns) for r in rows], stored.schema)
+    after = upsert(stored, labelled)
+    assert after.columns == stored.columns
+    assert sorted(map(str, after.collect())) == sorted(map(str, stored.unionByName(labelled).collect()))
+    # Text columns are sorted and shuffled as one number.
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "labels" in plan[plan.index("Exchange") :]
