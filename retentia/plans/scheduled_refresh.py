@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from retentia.functions.dates import utc_month
 from retentia.functions.text import strip
-from retentia.operators.clean import latest_row, standardize
+from retentia.operators.clean import ORDER, compact, expand, latest_row, packed_labels
 from retentia.operators.segments import add_profiles, profile_changes
 from retentia.plans.reports import SEGMENT_DIMENSIONS
-from retentia.schema import CLEAN_COLUMNS, KEY, RAW_COLUMNS
+from retentia.schema import CLEAN_COLUMNS, KEY
 from retentia.session import shared_scratch
 from retentia.sources import releases
 from retentia.sources.tables import read_extract
@@ -39,6 +39,13 @@ PART, PROFILE = "part", "profile"
 CURRENT_SCHEMA = "kind string, id string, path string"
 
 
+def with_clean_before(changed: DataFrame) -> DataFrame:
+    """``changed`` with the clean columns of the compact state in ``before``."""
+    now = F.struct(*[c for c in changed.columns if c != "before"]).alias("now")
+    before = expand(changed.select(KEY, now, F.col("before").isNotNull().alias("known"), "before.*"), keep=("extracted_at", "now", "known"))
+    return before.select("now.*", F.when(F.col("known"), F.struct(*CLEAN_COLUMNS)).alias("before"))
+
+
 class RefreshedAccounts:
     """A clean accounts table under ``root`` that deliveries are applied to."""
 
@@ -75,19 +82,19 @@ class RefreshedAccounts:
         current = self.current()
         if (PROFILE, delivery) in current:
             return False
-        keyed = rows.select(strip(KEY).alias(KEY), *[c for c in RAW_COLUMNS if c != KEY], "extracted_at", "loaded_at")
-        latest = standardize(latest_row(keyed, KEY, ["extracted_at", "loaded_at"]), keep=("extracted_at", "loaded_at"))
-        part = F.pmod(F.xxhash64(KEY), F.lit(self.parts)).cast("int")
-        now = F.struct(*[c for c in latest.columns if c != KEY])
-        incoming = latest.select(KEY, part.alias(PART), now.alias("state"), F.lit(True).alias("delivered"))
-        touched = {str(row[PART]) for row in incoming.select(PART).distinct().toLocalIterator()}  # at most ``parts`` rows
+        part = F.pmod(F.xxhash64(KEY), F.lit(self.parts)).cast("int").alias(PART)
+        touched = {str(row[PART]) for row in rows.select(strip(KEY).alias(KEY)).select(part).distinct().toLocalIterator()}  # at most ``parts`` rows
         if not touched:
             return False
+        latest = latest_row(compact(rows, ORDER), KEY, ORDER)
+        schema = expand(latest, keep=ORDER).schema
+        now = F.struct(*[c for c in latest.columns if c != KEY]).alias("state")
+        both = latest.select(KEY, part, now, F.lit(True).alias("delivered"))
         held = [path for (kind, name), path in current.items() if kind == PART and name in touched]
-        both = incoming
         if held:
-            stored = self.spark.read.schema(latest.schema).parquet(*held)
-            both = incoming.unionAll(stored.select(KEY, part.alias(PART), now.alias("state"), F.lit(False).alias("delivered")))
+            # Accounts travel as compact as the raw rows: most of what a delivery moves is accounts it doesn't change.
+            stored = self.spark.read.schema(schema).parquet(*held).withColumn("labels", packed_labels())
+            both = both.unionAll(stored.select(KEY, part, now, F.lit(False).alias("delivered")))
 
         # One task for each part, which also writes one file for it.
         order = F.struct("state.extracted_at", "state.loaded_at")
@@ -95,10 +102,14 @@ class RefreshedAccounts:
             F.max_by("state", order).alias("state"), F.max(F.when(~F.col("delivered"), F.col("state"))).alias("before"), F.max("delivered").alias("delivered")
         )
         path = releases.new_release(f"{self.root}/parts")
-        written = merged.select(PART, KEY, "state.*", "before", "delivered")
-        written.write.partitionBy(PART).parquet(path)
-
-        profiles = [profile_changes(self.spark.read.schema(written.schema).parquet(path).filter("delivered"), self.dimensions)]
+        about = (PART, "before", "delivered")
+        # What an account was before is kept only for those delivered, which the profiles are brought up to date from.
+        merged = merged.withColumn("before", F.when(F.col("delivered"), F.col("before")))
+        written = expand(merged.select(KEY, "state.*", *about), keep=(*ORDER, *about))
+        written.write.partitionBy(PART).option("compression", "zstd").parquet(path)
+
+        changed = self.spark.read.schema(written.schema).parquet(path).filter("delivered")
+        profiles = [profile_changes(with_clean_before(changed), self.dimensions)]
         earlier = max((name for kind, name in current if kind == PROFILE), default=None)
         if earlier is not None:
             profiles.append(self.spark.read.parquet(current[PROFILE, earlier]).drop("delivery"))

@@ -81,3 +81,14 @@ def test_later_runs_read_only_new_months(spark, small_dir, scratch):
     whole = scheduled_refresh(spark, small_dir, os.path.join(scratch, "table"))
     assert whole.columns == ["month", *SUMS]
     assert rows_of(whole) == rows_of(scheduled_refresh(spark, small_dir, os.path.join(scratch, "table")))
+
+
+def test_accounts_that_a_delivery_leaves_alone_are_written_once(spark, scratch):
+    table = RefreshedAccounts(spark, scratch, parts=1)
+    table.apply("1", spark.createDataFrame([account("a", 1, 1), account("b", 1, 1, Contract="One year")], RAW_SCHEMA))
+    table.apply("2", spark.createDataFrame([account("b", 2, 2, Contract="Two year")], RAW_SCHEMA))
+    (path,) = [path for (kind, _), path in table.current().items() if kind == "part"]
+    assert [tuple(r) for r in spark.read.parquet(path).selectExpr("customerID", "Contract", "before is null").orderBy("customerID").collect()] == [
+        ("a", None, True),
+        ("b", "Two year", False),
+    ]
