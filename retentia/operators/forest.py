@@ -270,7 +270,8 @@ def fit_forest(
             counted = coded.mapInArrow(level_counter(levels, depth, bits, shape.seed), "tree int, counts binary")
             chosen = counted.groupBy("tree").applyInPandas(split_chooser(levels, widths, shape.rows_per_node), SPLITS)
             growing = {}
-            for s in chosen.collect():
+            # A row for each node; one partition, so that the tasks before it choose splits side by side.
+            for s in chosen.repartition(1).toLocalIterator():
                 t, node = s["tree"], s["node"]
                 counts[t][node] = s["counts"]
                 if s["feature"] < 0:
