@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from retentia.operators.forest import ForestShape, drawn_rows, fit_forest
+from retentia.operators.forest import Counter, ForestShape, drawn_rows, fit_forest, next_level
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,27 @@ def test_repeated_rows_are_drawn_as_often_as_single_ones():
     drawn = drawn_rows(n, [1])
     for some, mean in ((drawn[:50_000], 1), (drawn[50_000:], 5)):
         assert some.mean() == pytest.approx(mean, rel=0.03) and some.var() == pytest.approx(mean, rel=0.06)
+
+
+def test_counts_of_a_level_are_those_of_its_rows():
+    """Every node, feature and bin counted one by one, deeper than the steps that blocks share."""
+    random, bits, depth = np.random.default_rng(3), [3, 2] + [1] * 9, 6
+    widths = np.array([2 * 2**b for b in bits])
+    bins = np.array([random.integers(0, 2**b, 3000) for b in bits])
+    label, drawn = random.integers(0, 2, 3000), random.integers(0, 4, 3000)
+    code = label + sum(line << at for line, at in zip(bins, np.cumsum([1, *bits[:-1]])))
+    feature, cut = random.integers(0, len(bits), 127), np.zeros(127, dtype=np.int64)
+    for single in (False, True):
+        nodes = [n for n in range(63, 127) if n % 5]
+        level = next_level(ForestShape(single=single), 0, feature, cut, nodes, widths)
+        counter = Counter(level, depth, bits)
+        counter.add(code, (2 * bins + label).astype(np.uint8), drawn)
+        expected = np.zeros(level.size)
+        for i in range(3000):
+            node = 0
+            for _ in range(depth):
+                node = 2 * node + 1 + (bins[feature[node], i] > cut[node])
+            if node in nodes:
+                for f, start in zip(level.tried[nodes.index(node)], level.start[nodes.index(node)]):
+                    expected[start + 2 * bins[f, i] + label[i]] += drawn[i]
+        assert (counter.total() == expected).all()
