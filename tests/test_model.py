@@ -97,3 +97,22 @@ def test_early_warnings_rank_as_well_as_contract_churn_rates(spark, medium_dir):
 
     assert all(0 <= r["churn_probability"] <= 1 for r in rows)
     assert quality("churn_probability") >= quality("rate") - 0.05
+
+
+def test_packed_labels_are_the_encoded_flags(spark, small_dir):
+    from retentia.operators.forest import packed_flags
+
+    accounts = data_tables.clean_accounts(spark, small_dir)
+    encoded = model.encoding_stage().transform(accounts.withColumn("packed", model.packed_labels()))
+    flags = model.feature_columns()[1]
+    assert encoded.filter(F.col("packed") != packed_flags(flags)).isEmpty()
+    assert encoded.filter("packed > 0").count() > 0.9 * accounts.count()
+
+
+def test_accounts_are_scored_before_they_are_ranked(spark, small_dir, monkeypatch):
+    """Ranking reads its rows more than once, which must not score them again."""
+    ranked, rank = [], data_tables.global_rank
+    monkeypatch.setattr(data_tables, "global_rank", lambda df, order: ranked.append(df) or rank(df, order))
+    data_tables.score_active_accounts(spark, small_dir)
+    files = ranked[0].inputFiles()
+    assert files and all("scored-accounts" in f for f in files)
